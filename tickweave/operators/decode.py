@@ -14,7 +14,11 @@ A record is one JSON object. Decoding follows the producer's reader:
 Failures carry the first reason that applies: ``not_json``, ``not_object``,
 ``missing_field`` or ``bad_event_time``. Good records carry ``ok``.
 
-Copies of a record share its ``seq``; every job counts a seq once.
+Copies of a record share its ``seq``; every job counts a seq once. Copies are
+whole-row copies, so every column derived from a record is equal across its
+copies and ``distinct()`` drops them: it plans as a hash aggregate on the
+columns, where ``dropDuplicates(["seq"])`` would keep ``first()`` of string
+columns and fall back to sorting.
 """
 
 from __future__ import annotations
@@ -87,20 +91,20 @@ def decode(raw: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
     seq.
     """
     good = annotate(raw, feed).filter(F.col("reason") == "ok")
-    return good.select(*decoded_columns(feed), *keep).dropDuplicates(["seq"])
+    return good.select(*decoded_columns(feed), *keep).distinct()
 
 
 def annotated_once(raw: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every record once per seq, decoded fields and ``reason`` included."""
     cols = decoded_columns(feed) + list(keep) + ["reason"]
-    return annotate(raw, feed).select(*cols).dropDuplicates(["seq"])
+    return annotate(raw, feed).select(*cols).distinct()
 
 
 def quarantine(raw: DataFrame, feed: str) -> DataFrame:
     """Records that fail decoding, one per seq, with the raw columns and reason."""
     bad = annotate(raw, feed).filter(F.col("reason") != "ok")
     return bad.select(F.lit(feed).alias("feed"), "seq", "shard", "arrival_ts", "value",
-                      "reason").dropDuplicates(["seq"])
+                      "reason").distinct()
 
 
 def double_prices(prices: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ def _distinct(df: DataFrame, dedup_key: str | None, salted: bool,
     part_cols = KEY + (["salt"] if salted else [])
     df = df.repartition(*part_cols)
     if dedup_key is not None:
-        df = df.dropDuplicates(part_cols + [dedup_key])
+        # Copies are whole-row copies: a hash aggregate on all columns drops
+        # them inside the partitions this exchange already formed.
+        df = df.distinct()
     if "reason" in df.columns:
         df = df.filter(F.col("reason") == "ok").drop("reason")
     if keep_groups is not None:

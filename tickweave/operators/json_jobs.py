@@ -42,8 +42,8 @@ def encode_table(df: DataFrame, key: str, ignore_nulls: bool = True) -> DataFram
 
 
 def _once(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Raw records of a feed, one per seq."""
-    return read_feed(spark, folder, feed).dropDuplicates(["seq"])
+    """Raw records of a feed, one per seq (copies are whole-row copies)."""
+    return read_feed(spark, folder, feed).distinct()
 
 
 def _both(spark: SparkSession, folder: str, job) -> DataFrame:

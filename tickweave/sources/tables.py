@@ -23,7 +23,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Decoding JSON is CPU-heavy. A feed stored in a few large row groups scans
+    as a few tasks, so its rows are first dealt round-robin over the cores.
+    Large inputs scan as many splits and are left as they are, so no raw
+    record is shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """The raw records of one feed: ``seq, shard, arrival_ts, value``."""
-    return read_table(spark, folder, FEED_TABLES[feed]).select(
-        "seq", "shard", "arrival_ts", "value")
+    return spread(read_table(spark, folder, FEED_TABLES[feed]).select(
+        "seq", "shard", "arrival_ts", "value"))
