@@ -156,3 +156,51 @@ def minute_join(prices: list[dict], txs: list[dict], second: bool = True) -> Cou
 
 def close(a: float, b: float) -> bool:
     return a == b or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-12))
+
+
+def arrival_scan(folder: str):
+    """Records in arrival order with marks and watermark before each, sequentially."""
+    recs = []
+    for feed, table in (("price", "price_feed"), ("tx", "tx_feed")):
+        for r in once(rows(folder, table)):
+            reason, fields = decode_record(r["value"], feed)
+            recs.append({"feed": feed, "seq": r["seq"], "arrival_ts": r["arrival_ts"],
+                         "ok": reason == "ok", **(fields or {})})
+    recs.sort(key=lambda r: (r["arrival_ts"], r["seq"]))
+    marks = {"price": None, "tx": None}
+    out = []
+    for r in recs:
+        before = dict(marks)
+        wm = None if None in before.values() else min(before.values())
+        r = dict(r, price_before=before["price"], tx_before=before["tx"], watermark=wm)
+        if r["ok"]:
+            end = minute(r["event_ts"]) + timedelta(minutes=1)
+            r["window_end"] = end
+            r["late"] = wm is not None and end <= wm
+            if marks[r["feed"]] is None or r["event_ts"] > marks[r["feed"]]:
+                marks[r["feed"]] = r["event_ts"]
+        else:
+            r["late"] = False
+        r["price_after"], r["tx_after"] = marks["price"], marks["tx"]
+        out.append(r)
+    return out
+
+
+def launch_effective(folder: str) -> dict:
+    by_launch = defaultdict(list)
+    for r in {tuple(sorted(x.items())): x for x in rows(folder, "launch_params")}.values():
+        by_launch[r["launch_id"]].append(r)
+    out = {}
+    for lid, rs in by_launch.items():
+        args = sorted((r for r in rs if r["origin"] == "arg"), key=lambda r: r["pos"])
+        reads = any(r["param"] == "config" and r["value"] is not None for r in args)
+        eff = {}
+        if reads:
+            for r in rs:
+                if r["origin"] == "file":
+                    eff[r["param"]] = (r["value"], "file")
+        for r in args:
+            eff[r["param"]] = (r["value"], "arg")
+        for k, v in eff.items():
+            out[(lid, k)] = v
+    return out

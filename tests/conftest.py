@@ -27,10 +27,12 @@ def spark():
                .appName("tickweave-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "6g")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     prepare(session)
     yield session
     session.stop()

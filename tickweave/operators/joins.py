@@ -110,7 +110,7 @@ def price_tx_join(prices: DataFrame, txs: DataFrame, not_found: str = NOT_FOUND,
 
 
 def double_price_join(first: DataFrame, doubled: DataFrame, missing: float = 0.0,
-                      keys: list[str] | None = None) -> DataFrame:
+                      keys: list[str] | None = None, keep_window: bool = False) -> DataFrame:
     """Second join: first-join rows left-joined to every doubled price of the group.
 
     ``doubled`` carries the keys and ``double_price``. A row without a partner,
@@ -119,7 +119,8 @@ def double_price_join(first: DataFrame, doubled: DataFrame, missing: float = 0.0
     keys = keys or KEY
     j = first.join(doubled.withColumn("_d", F.lit(True)), on=keys, how="left")
     return j.select(*JOINED_COLUMNS,
-                    F.coalesce(F.col("double_price"), F.lit(missing)).alias("double_price"))
+                    F.coalesce(F.col("double_price"), F.lit(missing)).alias("double_price"),
+                    *(["window_start"] if keep_window else []))
 
 
 def group_sizes(prices: DataFrame, txs: DataFrame) -> DataFrame:
@@ -181,7 +182,8 @@ def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "s
                 missing_price: float = 0.0, split_rows: int | None = DEFAULT_SPLIT_ROWS,
                 max_hot_groups: int = DEFAULT_MAX_HOT_GROUPS,
                 with_first: bool = False,
-                keep_groups: F.Column | None = None) -> DataFrame:
+                keep_groups: F.Column | None = None,
+                keep_window: bool = False) -> DataFrame:
     """The whole job's joins over typed prices and transactions.
 
     ``prices``: ``event_time, name, price, event_ts`` (and ``dedup_key``).
@@ -189,7 +191,8 @@ def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "s
     Rows sharing ``dedup_key`` are copies and count once; with ``dedup_key``
     None every row counts. Inputs may carry the decoder's ``reason``; rows
     that did not decode are dropped after de-duplication. ``keep_groups``
-    restricts the output to groups whose ``window_start`` satisfies it. With ``split_rows`` set, groups whose output would
+    restricts the output to groups whose ``window_start`` satisfies it;
+    ``keep_window`` adds the group's ``window_start`` to the output. With ``split_rows`` set, groups whose output would
     exceed it are split over several tasks (one extra aggregate pass to find
     them). Returns the seven output columns; with ``with_first`` the first
     join's rows are returned instead (six columns).
@@ -217,6 +220,7 @@ def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "s
                           t_side.drop(*([dedup_key] if dedup_key else [])),
                           not_found=not_found, keys=keys)
     if with_first:
-        return first.select(*JOINED_COLUMNS)
+        return first.select(*JOINED_COLUMNS, *(["window_start"] if keep_window else []))
     doubled = d_side.select(*keys, (F.col("price") * 2).alias("double_price"))
-    return double_price_join(first, doubled, missing=missing_price, keys=keys)
+    return double_price_join(first, doubled, missing=missing_price, keys=keys,
+                             keep_window=keep_window)

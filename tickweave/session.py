@@ -39,9 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints, sinks and cut lineage all live below it, so that a
     lost executor or a restarted driver finds them again.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for "
