@@ -64,6 +64,11 @@ def _distinct(df: DataFrame, dedup_key: str | None, salted: bool,
     restricts the groups by a predicate on ``window_start``.
     """
     part_cols = KEY + (["salt"] if salted else [])
+    # A row without a symbol or minute belongs to no group. Testing the keys
+    # on every side also makes the prices' and doubled prices' exchanges
+    # identical (a join infers this test only for its right side), so Spark
+    # reuses one exchange and decodes the prices once.
+    df = df.filter(F.col("name").isNotNull() & F.col("window_start").isNotNull())
     df = df.repartition(*part_cols)
     if dedup_key is not None:
         # Copies are whole-row copies: a hash aggregate on all columns drops
