@@ -114,3 +114,48 @@ def checkpoint_progress(spark: SparkSession, folder: str) -> DataFrame:
                    F.lit(0)))
     return j.groupBy("checkpoint_id", "feed").agg(
         F.max("taken_at").alias("taken_at"), F.sum(records).cast("bigint").alias("records"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used to test the jobs.
+_POSITIONS_SQL = """
+ck AS (SELECT DISTINCT * FROM feed_checkpoints),
+shards AS (SELECT DISTINCT feed, shard FROM ck),
+last AS (
+  SELECT feed, shard, checkpoint_id, last_seq FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, shard ORDER BY checkpoint_id DESC) AS rn
+    FROM ck WHERE status = 'COMPLETED') WHERE rn = 1),
+recs AS (
+  SELECT DISTINCT 'price' AS feed, shard, seq FROM price_feed
+  UNION ALL
+  SELECT DISTINCT 'tx', shard, seq FROM tx_feed)"""
+
+RESTART_POSITIONS_SQL = f"""
+WITH {_POSITIONS_SQL}
+SELECT s.feed, s.shard, l.checkpoint_id, l.last_seq AS resume_after_seq,
+       (SELECT count(*) FROM recs r WHERE r.feed = s.feed AND r.shard = s.shard
+          AND (l.last_seq IS NULL OR r.seq > l.last_seq)) AS pending
+FROM shards s LEFT JOIN last l ON l.feed = s.feed AND l.shard = s.shard
+"""
+
+REPLAY_AFTER_RESTART_SQL = f"""
+WITH {_POSITIONS_SQL},
+raw AS (
+  SELECT DISTINCT 'price' AS feed, seq, shard, arrival_ts, value FROM price_feed
+  UNION ALL
+  SELECT DISTINCT 'tx', seq, shard, arrival_ts, value FROM tx_feed)
+SELECT r.feed, r.seq, r.shard, r.arrival_ts, r.value
+FROM raw r LEFT JOIN last l ON l.feed = r.feed AND l.shard = r.shard
+WHERE l.last_seq IS NULL OR r.seq > l.last_seq
+"""
+
+CHECKPOINT_PROGRESS_SQL = f"""
+WITH {_POSITIONS_SQL},
+intervals AS (
+  SELECT checkpoint_id, feed, shard, taken_at, last_seq AS pos,
+         lag(last_seq) OVER (PARTITION BY feed, shard ORDER BY checkpoint_id) AS prev
+  FROM ck WHERE status = 'COMPLETED')
+SELECT i.checkpoint_id, i.feed, max(i.taken_at) AS taken_at,
+       sum((SELECT count(*) FROM recs r WHERE r.feed = i.feed AND r.shard = i.shard
+              AND (i.prev IS NULL OR r.seq > i.prev) AND r.seq <= i.pos)) AS records
+FROM intervals i GROUP BY i.checkpoint_id, i.feed
+"""

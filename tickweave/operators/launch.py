@@ -97,3 +97,59 @@ def mode_of(spark: SparkSession, folder: str, launch_id: int) -> str:
     if row is None or not row["valid"]:
         raise InvalidMode(f"launch {launch_id} has no valid {MODE_KEY}")
     return row["mode"]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# jobs above, used to test them.
+_LAST_ARGS_SQL = """
+p AS (SELECT DISTINCT * FROM launch_params),
+args AS (
+  SELECT launch_id, param, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY launch_id, param ORDER BY pos DESC) AS rn
+    FROM p WHERE origin = 'arg') WHERE rn = 1),
+reads AS (SELECT DISTINCT launch_id FROM p
+          WHERE origin = 'arg' AND param = 'config' AND value IS NOT NULL),
+files AS (SELECT launch_id, param, max(value) AS value FROM p WHERE origin = 'file'
+          GROUP BY launch_id, param)"""
+
+PUBLISHED_JOB_PARAMS_SQL = f"""
+WITH {_LAST_ARGS_SQL}
+SELECT launch_id, param, value FROM args
+WHERE param NOT LIKE '%password%' AND param NOT LIKE '%passwd%'
+"""
+
+EFFECTIVE_PARAMS_SQL = f"""
+WITH {_LAST_ARGS_SQL},
+effective AS (
+  SELECT launch_id, param, value, 'arg' AS origin FROM args
+  UNION ALL
+  SELECT f.launch_id, f.param, f.value, 'file' FROM files f
+  WHERE f.launch_id IN (SELECT launch_id FROM reads)
+    AND NOT EXISTS (SELECT 1 FROM args a WHERE a.launch_id = f.launch_id AND a.param = f.param))
+SELECT * FROM effective
+"""
+
+PARAM_CONFLICTS_SQL = f"""
+WITH {_LAST_ARGS_SQL}
+SELECT a.launch_id, a.param, f.value AS file_value, a.value AS arg_value,
+       a.launch_id IN (SELECT launch_id FROM reads) AS applies
+FROM args a JOIN files f ON f.launch_id = a.launch_id AND f.param = a.param
+WHERE f.value IS DISTINCT FROM a.value
+"""
+
+LAUNCH_MODE_SQL = f"""
+WITH {_LAST_ARGS_SQL},
+effective AS (
+  SELECT launch_id, param, value FROM args
+  UNION ALL
+  SELECT f.launch_id, f.param, f.value FROM files f
+  WHERE f.launch_id IN (SELECT launch_id FROM reads)
+    AND NOT EXISTS (SELECT 1 FROM args a WHERE a.launch_id = f.launch_id AND a.param = f.param)),
+env AS (SELECT launch_id, value, true AS given FROM effective WHERE param = 'env.type'),
+modes AS (
+  SELECT l.launch_id,
+         CASE WHEN e.given IS NULL THEN 'STREAM'
+              WHEN upper(e.value) IN ('STREAM', 'TABLE') THEN upper(e.value) END AS mode
+  FROM (SELECT DISTINCT launch_id FROM launch_params) l LEFT JOIN env e ON e.launch_id = l.launch_id)
+SELECT launch_id, mode, mode IS NOT NULL AS valid FROM modes
+"""

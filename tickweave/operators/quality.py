@@ -113,3 +113,21 @@ def symbol_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return (named.withColumn("_spellings", spellings)
             .filter(F.col("_spellings") > 1)
             .select("name", "canonical", "records"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names), used to test the jobs.
+REDELIVERED_RECORDS_SQL = """
+SELECT 'price' AS feed, seq, count(*) AS copies FROM price_feed GROUP BY seq HAVING count(*) > 1
+UNION ALL
+SELECT 'tx', seq, count(*) FROM tx_feed GROUP BY seq HAVING count(*) > 1
+"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = """
+WITH once AS (
+  SELECT DISTINCT 'price' AS feed, seq, value, arrival_ts FROM price_feed
+  UNION ALL
+  SELECT DISTINCT 'tx', seq, value, arrival_ts FROM tx_feed)
+SELECT feed, value, min(seq) AS first_seq, count(*) AS seqs,
+       epoch_us(max(arrival_ts)) - epoch_us(min(arrival_ts)) AS span_us
+FROM once GROUP BY feed, value HAVING count(*) > 1
+"""
