@@ -34,7 +34,7 @@ def test_replayed_batch_is_not_written_twice(spark, small):
     engine = MS.run_stored(spark, small, chunks=2)
     first = _count(engine.output())
     # Replaying a batch (as after a failure before its commit) rewrites its own part.
-    replay = engine.spark.read.parquet(f"{engine.folder}/open/batch=0").drop("end_hour")
+    replay = engine.spark.read.parquet(f"{engine.folder}/open/batch=0")
     engine.process(replay.drop("window_end"), 0)
     assert _count(engine.output()) == first
 

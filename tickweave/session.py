@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,9 +31,27 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in PLAN_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    _ensure_checkpoint_dir(spark)
     return spark
 
 
+def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context at the configured checkpoint folder.
+
+    Without ``spark.checkpoint.dir`` a local-mode session (one machine is the
+    whole cluster) gets a fresh folder of its own; on a cluster the setting
+    stays required, since a folder on one machine is not shared.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickweave-checkpoints-"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
