@@ -54,3 +54,20 @@ def test_cogroup_bags_and_apply(spark, odd):
     assert applied == Counter(tuple(r) for r in M.price_tx_minute_match(spark, odd).collect())
     empty = CG.cogroup_apply(bags.limit(0), CG.first_join_rows, CG.FIRST_JOIN_SCHEMA)
     assert empty.count() == 0 and empty.filter(F.lit(True)).columns == empty.columns
+
+
+def test_stream_sources_and_text_sink(spark, small, tmp_path):
+    from tickweave.sources import streams
+    from tickweave.sources.tables import read_feed
+    feed_dir = str(tmp_path / "feed")
+    read_feed(spark, small, "price").write.parquet(feed_dir)
+    stream = streams.read_feed_files(spark, feed_dir, files_per_batch=1)
+    rows = stream.select(F.lit("2024-01-01--00").alias("bucket"), F.col("value"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    T.write_lines_stream(rows, out, ck).awaitTermination()
+    # A second run from the same checkpoint finds nothing new and writes nothing.
+    T.write_lines_stream(rows, out, ck).awaitTermination()
+    written = spark.read.text(out)
+    # A payload holding line breaks spans several physical lines.
+    values = [r["value"] for r in read_feed(spark, small, "price").collect()]
+    assert written.count() == sum(v.count("\n") + 1 for v in values)
