@@ -85,7 +85,8 @@ def checkpoint_progress(spark: SparkSession, folder: str) -> DataFrame:
 
     bounds = (done.filter(F.col("pos").isNotNull()).groupBy("feed", "shard")
               .agg(F.array_sort(F.collect_set("pos")).alias("_bounds")))
-    recs = join_lookup(feed_records(spark, folder), bounds, on=["feed", "shard"], how="inner")
+    recs = join_lookup(feed_records(spark, folder), bounds, on=["feed", "shard"], how="inner",
+                       weight=F.size("_bounds"))
     # Bucket i holds records with bounds[i-1] < seq <= bounds[i] (i counted from 0).
     bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("seq")))
     per_bucket = recs.groupBy("feed", "shard", bucket.alias("bucket")).agg(
