@@ -97,3 +97,14 @@ def test_first_join_matches_brute_force(spark, odd):
     got = _count(M.price_tx_minute_match(spark, odd))
     want = brute.minute_join(brute.decoded(odd, "price"), brute.decoded(odd, "tx"), second=False)
     assert got == want
+
+
+@pytest.mark.parametrize("split_rows", [None, 20])
+def test_chained_event_time_keeps_price_window(spark, odd, split_rows):
+    rows = M.chained_event_time(spark, odd, split_rows=split_rows).collect()
+    first = Counter(tuple(r[:6]) for r in rows)
+    assert first == brute.minute_join(brute.decoded(odd, "price"), brute.decoded(odd, "tx"),
+                                      second=False)
+    for r in rows:
+        ts = r["event_ts"]
+        assert r["window_start"] == ts.replace(second=0, microsecond=0)

@@ -85,8 +85,9 @@ def _extra(df: DataFrame, dedup_key: str | None) -> list[str]:
     return ([dedup_key] if dedup_key else []) + (["reason"] if "reason" in df.columns else [])
 
 
-def _prices_side(prices: DataFrame, dedup_key: str | None) -> DataFrame:
-    return prices.select(*KEY, "event_time", "price", *_extra(prices, dedup_key))
+def _prices_side(prices: DataFrame, dedup_key: str | None,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    return prices.select(*KEY, "event_time", "price", *carry, *_extra(prices, dedup_key))
 
 
 def _txs_side(txs: DataFrame, dedup_key: str | None) -> DataFrame:
@@ -95,7 +96,7 @@ def _txs_side(txs: DataFrame, dedup_key: str | None) -> DataFrame:
 
 
 def price_tx_join(prices: DataFrame, txs: DataFrame, not_found: str = NOT_FOUND,
-                  keys: list[str] | None = None) -> DataFrame:
+                  keys: list[str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """First join: prices left-joined to transactions of the same group.
 
     Inputs carry ``name, window_start`` plus ``event_time, price`` (prices) and
@@ -111,6 +112,7 @@ def price_tx_join(prices: DataFrame, txs: DataFrame, not_found: str = NOT_FOUND,
         "price",
         fill_unmatched(matched, F.col("name"), not_found).alias("check_name"),
         fill_unmatched(matched, F.col("check_event_time"), not_found).alias("check_event_time"),
+        *carry,
     )
 
 
@@ -188,7 +190,8 @@ def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "s
                 max_hot_groups: int = DEFAULT_MAX_HOT_GROUPS,
                 with_first: bool = False,
                 keep_groups: F.Column | None = None,
-                keep_window: bool = False) -> DataFrame:
+                keep_window: bool = False,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """The whole job's joins over typed prices and transactions.
 
     ``prices``: ``event_time, name, price, event_ts`` (and ``dedup_key``).
@@ -197,12 +200,13 @@ def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "s
     None every row counts. Inputs may carry the decoder's ``reason``; rows
     that did not decode are dropped after de-duplication. ``keep_groups``
     restricts the output to groups whose ``window_start`` satisfies it;
-    ``keep_window`` adds the group's ``window_start`` to the output. With ``split_rows`` set, groups whose output would
+    ``keep_window`` adds the group's ``window_start`` to the output, and
+    ``carry`` names further price columns kept on first-join rows. With ``split_rows`` set, groups whose output would
     exceed it are split over several tasks (one extra aggregate pass to find
     them). Returns the seven output columns; with ``with_first`` the first
     join's rows are returned instead (six columns).
     """
-    p = _prices_side(with_window(prices, window_seconds), dedup_key)
+    p = _prices_side(with_window(prices, window_seconds), dedup_key, carry)
     t = _txs_side(with_window(txs, window_seconds), dedup_key)
     hot = None
     if split_rows is not None:
@@ -219,13 +223,14 @@ def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "s
                            keep_groups=keep_groups)
         t_side = _distinct(_salt_right(t, hot), dedup_key, salted=True,
                            keep_groups=keep_groups)
-        d_side = _distinct(_salt_right(p, hot), dedup_key, salted=True,
+        d_side = _distinct(_salt_right(p.drop(*carry), hot), dedup_key, salted=True,
                            keep_groups=keep_groups)
     first = price_tx_join(p_side.drop(*([dedup_key] if dedup_key else [])),
                           t_side.drop(*([dedup_key] if dedup_key else [])),
-                          not_found=not_found, keys=keys)
+                          not_found=not_found, keys=keys, carry=carry)
     if with_first:
-        return first.select(*JOINED_COLUMNS, *(["window_start"] if keep_window else []))
+        return first.select(*JOINED_COLUMNS, *carry,
+                            *(["window_start"] if keep_window else []))
     doubled = d_side.select(*keys, (F.col("price") * 2).alias("double_price"))
     return double_price_join(first, doubled, missing=missing_price, keys=keys,
                              keep_window=keep_window)

@@ -105,27 +105,17 @@ def unmatched_transactions(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("window_start").alias("minute_start"))
 
 
-def chained_event_time(spark: SparkSession, folder: str) -> DataFrame:
+def chained_event_time(spark: SparkSession, folder: str,
+                       split_rows: int | None = JN.DEFAULT_SPLIT_ROWS) -> DataFrame:
     """First-join rows carrying the price's event time and window.
 
     The window travels with the row, so the second join groups by it again
     without a second watermark or re-windowing on the transaction's time.
     """
-    p = JN.with_window(prices(spark, folder)).select(
-        *JN.KEY, "event_time", "price", "event_ts")
-    t = JN.with_window(txs(spark, folder)).select(
-        *JN.KEY, F.col("event_time").alias("check_event_time"), "tx_name",
-        F.lit(True).alias("_tx"))
-    j = p.join(t, on=JN.KEY, how="left")
-    matched = F.col("_tx").isNotNull()
-    return j.select(
-        "name", "event_time",
-        JN.fill_unmatched(matched, F.col("tx_name"), JN.NOT_FOUND).alias("tx_name"),
-        "price",
-        JN.fill_unmatched(matched, F.col("name"), JN.NOT_FOUND).alias("check_name"),
-        JN.fill_unmatched(matched, F.col("check_event_time"), JN.NOT_FOUND)
-        .alias("check_event_time"),
-        "event_ts", "window_start")
+    p = prices(spark, folder, distinct=False)
+    t = txs(spark, folder, distinct=False)
+    return JN.minute_join(p, t, dedup_key="seq", split_rows=split_rows, with_first=True,
+                          keep_window=True, carry=("event_ts",))
 
 
 def minute_group_fanout(spark: SparkSession, folder: str) -> DataFrame:
