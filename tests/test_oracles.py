@@ -1,4 +1,4 @@
-"""Jobs with a reference SQL statement, compared with DuckDB over the same tables."""
+"""Jobs whose results are also stated as SQL, compared with DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def _rows(rows) -> Counter:
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_reference_sql(spark, request, folder, job, sql):
+def test_job_equals_its_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

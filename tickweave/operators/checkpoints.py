@@ -117,7 +117,8 @@ def checkpoint_progress(spark: SparkSession, folder: str) -> DataFrame:
         F.max("taken_at").alias("taken_at"), F.sum(records).cast("bigint").alias("records"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used to test the jobs.
+# The jobs' results stated as SQL (DuckDB, tables registered as views under their names),
+# used to test them.
 _POSITIONS_SQL = """
 ck AS (SELECT DISTINCT * FROM feed_checkpoints),
 shards AS (SELECT DISTINCT feed, shard FROM ck),

@@ -1,6 +1,6 @@
 """Decode raw feed records into typed price ticks and transactions.
 
-A record is one JSON object. Decoding follows the producer's reader:
+A record is one JSON object. Decoding follows the feeds' own reading rules:
 
 * ``value`` must be exactly one JSON text (surrounding white space allowed);
   a byte-order mark, single quotes, truncation or trailing text make it bad.

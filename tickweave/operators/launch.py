@@ -99,8 +99,8 @@ def mode_of(spark: SparkSession, folder: str, launch_id: int) -> str:
     return row["mode"]
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the
-# jobs above, used to test them.
+# The jobs' results stated as SQL (DuckDB, tables registered as views under
+# their names), used to test them.
 _LAST_ARGS_SQL = """
 p AS (SELECT DISTINCT * FROM launch_params),
 args AS (

@@ -115,7 +115,8 @@ def symbol_name_variants(spark: SparkSession, folder: str) -> DataFrame:
             .select("name", "canonical", "records"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names), used to test the jobs.
+# The jobs' results stated as SQL (DuckDB, tables registered as views under their names),
+# used to test them.
 REDELIVERED_RECORDS_SQL = """
 SELECT 'price' AS feed, seq, count(*) AS copies FROM price_feed GROUP BY seq HAVING count(*) > 1
 UNION ALL
