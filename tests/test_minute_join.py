@@ -108,3 +108,15 @@ def test_chained_event_time_keeps_price_window(spark, odd, split_rows):
     for r in rows:
         ts = r["event_ts"]
         assert r["window_start"] == ts.replace(second=0, microsecond=0)
+
+
+def test_replay_range_is_the_slice_of_the_whole_job(spark, odd):
+    from datetime import datetime
+    start, end = datetime(2026, 6, 1), datetime(2026, 9, 1)
+    got = _count(M.minute_join_replay_range(spark, odd, start=start, end=end, split_rows=5))
+    prices = [p for p in brute.decoded(odd, "price")
+              if start <= brute.minute(p["event_ts"]).replace(tzinfo=None) < end]
+    txs = [t for t in brute.decoded(odd, "tx")
+           if start <= brute.minute(t["event_ts"]).replace(tzinfo=None) < end]
+    assert got == brute.minute_join(prices, txs)
+    assert sum(got.values()) > 0

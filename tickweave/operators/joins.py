@@ -210,7 +210,10 @@ def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "s
     t = _txs_side(with_window(txs, window_seconds), dedup_key)
     hot = None
     if split_rows is not None:
-        hot = hot_groups(p, t, split_rows, max_hot_groups)
+        probe_p, probe_t = p, t
+        if keep_groups is not None:
+            probe_p, probe_t = p.filter(keep_groups), t.filter(keep_groups)
+        hot = hot_groups(probe_p, probe_t, split_rows, max_hot_groups)
     salt_source = [dedup_key] if dedup_key else ["name", "event_time", "price"]
     if hot is None:
         p_side = _distinct(p, dedup_key, salted=False, keep_groups=keep_groups)
