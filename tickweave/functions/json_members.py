@@ -37,11 +37,12 @@ def _kind(value) -> str:
     return "number"
 
 
-def split_members(text: str | None) -> list[dict] | None:
+def split_members(text: str | None, decoder: json.JSONDecoder | None = None
+                  ) -> list[dict] | None:
     """Members of one compact JSON object text, in order; None if it is not one."""
     if text is None or not text.startswith("{"):
         return None
-    decoder = json.JSONDecoder()
+    decoder = decoder or json.JSONDecoder()
     out = []
     pos = 1
     if text.startswith("}", pos):
@@ -58,7 +59,8 @@ def split_members(text: str | None) -> list[dict] | None:
 
 
 def _split_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(split_members)
+    decoder = json.JSONDecoder()
+    return texts.map(lambda text: split_members(text, decoder))
 
 
 def members(compact_object_text: Column) -> Column:
