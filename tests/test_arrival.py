@@ -28,7 +28,9 @@ def test_scan_marks_with_many_blocks(spark, odd):
     scan = brute.arrival_scan(odd)
     want = {(r["feed"], r["seq"]): (_naive(r["price_before"]), _naive(r["tx_before"]))
             for r in scan}
-    marked = A.with_marks(spark, A.records(spark, odd), blocks=7).collect()
+    marked = A.with_marks(spark, A.records(spark, odd), blocks=7,
+                          unique=("feed", "seq")).collect()
+    assert len(marked) == len(scan)
     got = {(r["feed"], r["seq"]): (_naive(r["price_mark_before"]), _naive(r["tx_mark_before"]))
            for r in marked}
     assert got == want
