@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from tickweave.llm.texts import whole
 
 PIECE_CHARS = 512
+WORDS_AT_ONCE = 10_000
 SPACES = b" \t\n\v\f\r"
 MARKS = b".,;:!?*$%&#()\""
 
@@ -108,19 +109,42 @@ def encode_run(tokenizer: Tokenizer, text: str, piece_chars: int = PIECE_CHARS)
     return runs[0].ids if runs else []
 
 
+def encode_words(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
+    """The ids of each word.
+
+    A word of unaccented letters, alone or after one space, needs no splitting
+    and goes straight to the model, in the form that the tokenizer gives it.
+    """
+    normal = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    (form, _), = tokenizer.pre_tokenizer.pre_tokenize_str(normal(" A"))
+    space, lower = form[:-1], form[-1] == "a"
+    ids: list = [None] * len(words)
+    rest = []
+    for i, word in enumerate(words):
+        letters = word.removeprefix(" ")
+        if len(word) > PIECE_CHARS:
+            ids[i] = encode_run(tokenizer, word)
+        elif letters.isalpha() and letters.isascii():
+            ids[i] = [t.id for t in tokenizer.model.tokenize(
+                (space if word[0] == " " else "") + (letters.lower() if lower else letters))]
+        else:
+            rest.append(i)
+    for i, encoding in zip(rest, tokenizer.encode_batch_fast(
+            [words[i] for i in rest], add_special_tokens=False), strict=True):
+        ids[i] = encoding.ids
+    return ids
+
+
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of all texts, one after another, and the number of ids up to each text's end."""
     words, ends = split_words(texts.cast(pa.large_string()), _stops(path))
     tokenizer = load(path)
-    distinct = words.dictionary.to_pylist()
-    ids = [e.ids for e in tokenizer.encode_batch_fast(
-        [w if len(w) <= PIECE_CHARS else "" for w in distinct], add_special_tokens=False)]
-    for i, word in enumerate(distinct):
-        if len(word) > PIECE_CHARS:
-            ids[i] = encode_run(tokenizer, word)
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())
-    found = ragged(flat, sizes).take(words.indices)
+    known = []
+    for start in range(0, len(words.dictionary), WORDS_AT_ONCE):
+        ids = encode_words(tokenizer, words.dictionary[start:start + WORDS_AT_ONCE].to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        known.append(ragged(np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes))
+    found = pa.concat_arrays(known or [pa.array([], pa.large_binary())]).take(words.indices)
     offsets = np.frombuffer(found.buffers()[1], np.int64)[:len(found) + 1] if len(found) else np.zeros(1, np.int64)
     return (np.frombuffer(found.buffers()[2] or b"", np.uint32, offsets[-1] // 4), offsets[ends] // 4)
 
