@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm import bpe, exact_dedup, fingerprints, packing, sharding, token_files
+from tickweave.llm import (
+    bpe,
+    exact_dedup,
+    fingerprints,
+    language,
+    licenses,
+    packing,
+    sharding,
+    simhash,
+    token_files,
+)
 from tickweave.llm.texts import whole
 from tickweave.session import work_dir
 from tickweave.sources.tables import read_table
@@ -78,3 +88,22 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    network = language.train(docs.where(~held_out))
+    return language.identify(docs, network).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nearly the same wording."""
+    return simhash.near_duplicates(_documents(spark, folder), shingle_words=3, distance=3).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices found in the documents."""
+    return licenses.scan(_documents(spark, folder))
