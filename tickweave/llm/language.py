@@ -120,9 +120,13 @@ def train(docs: DataFrame, sample: int = 4000, doc_id: str = "doc_id", text: str
     """
     body = F.col(text)
     start = F.pmod(F.xxhash64(doc_id), F.greatest(F.length(body) - WINDOW, F.lit(1))).cast("int") + 1
-    rows = docs.where(F.col(lang).isNotNull() & body.rlike(r"\p{L}")).orderBy(F.xxhash64(doc_id, text)) \
-        .select(F.substring(body, start, F.lit(WINDOW)).alias("body"), F.col(lang).alias("lang")) \
-        .limit(sample).collect()
+    labelled = docs.where(F.col(lang).isNotNull())
+    # About twice the sample passes this hash, however many rows there are.
+    share = 2 * sample / max(1, labelled.count())
+    place = F.xxhash64(doc_id, text)
+    rows = labelled.where((F.pmod(place, F.lit(1 << 40)) < int(share * (1 << 40))) & body.rlike(r"\p{L}")) \
+        .select(place.alias("place"), F.substring(body, start, F.lit(WINDOW)).alias("body"),
+                F.col(lang).alias("lang")).repartition(8, "place").orderBy("place").limit(sample).collect()
     if not rows:
         return None
     data = np.stack([np.frombuffer(r["body"].encode()[:WINDOW].ljust(WINDOW, b"\0"), np.uint8) for r in rows])

@@ -13,6 +13,7 @@ from tickweave.llm import (
     fingerprints,
     language,
     licenses,
+    line_dedup,
     packing,
     sharding,
     simhash,
@@ -107,3 +108,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices found in the documents."""
     return licenses.scan(_documents(spark, folder))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return line_dedup.repeated_lines(_documents(spark, folder))

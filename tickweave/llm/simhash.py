@@ -66,7 +66,7 @@ def connect(prints: np.ndarray, distance: int) -> tuple[list[int], list[int]]:
         reached, prints = [prints[0]], prints[1:]
         while reached and len(prints):
             one = reached.pop()
-            near = np.bitwise_count(prints ^ one) <= distance
+            near = np.bitwise_count((prints ^ one).view(np.uint64)) <= distance
             found, prints = prints[near].tolist(), prints[~near]
             ones += [int(one)] * len(found)
             others += found
