@@ -9,6 +9,7 @@ a parity signature rule out most pairs; the rest are compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +19,27 @@ from pyspark.sql import functions as F
 from tickweave.llm.texts import whole
 
 SIMILARITY = 0.8
-RARITY_BITS = 16
-FILTER_BITS = 22
-CHUNK_BYTES = 1 << 22
+RARITY_BITS = 20
+FILTER_BITS = 24
+CHUNK_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _VALUES = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64)
 _VALUES[65:91] = _VALUES[97:123]
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+@lru_cache(maxsize=2)
+def _known_powers(base: int, count: int) -> np.ndarray:
     found = np.full(count, base, np.uint64)
-    found[:1] = 1
+    found[0] = 1
     return np.cumprod(found)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of a number modulo 2^64, kept in lengths that double."""
+    return _known_powers(base, max(2 * CHUNK_BYTES, 1 << count.bit_length()))[:count]
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return values ^ (values >> np.uint64(29))
@@ -104,10 +111,9 @@ def word_rarity(bodies: DataFrame) -> np.ndarray:
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "words"])
 
-    counts = np.zeros(1 << RARITY_BITS, np.int64)
-    for bucket, words in bodies.mapInArrow(run, "bucket long, words long").groupBy("bucket") \
-            .agg(F.sum("words")).collect():
-        counts[bucket] = words
+    found = bodies.mapInArrow(run, "bucket long, words long").groupBy("bucket").agg(F.sum("words")).toArrow()
+    counts = np.zeros(1 << RARITY_BITS, np.int32)
+    counts[found[0].to_numpy()] = np.minimum(found[1].to_numpy(), np.iinfo(np.int32).max)
     return counts
 
 
