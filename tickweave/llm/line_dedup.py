@@ -179,7 +179,7 @@ def _candidates(lines: DataFrame, similarity: float) -> DataFrame:
 
 def _word_sets(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
     """``key, words`` for the wordings in ``pairs``, and for few others that share bits with them."""
-    keys = pairs.select(F.explode(F.array("one", "other")).alias("key"))
+    keys = pairs.select(F.explode(F.array("later", "earlier.key")).alias("key"))
     bits = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
     wanted = np.zeros(1 << (FILTER_BITS - 6), np.int64)  # one row at most for each element
     for slot, found in keys.groupBy(F.shiftright(bits, 6)).agg(F.bit_or(F.call_function(
@@ -213,18 +213,24 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str
     """
     bodies = _bodies(docs, doc_id, text)
     lines = _distinct_lines(bodies, word_rarity(bodies), similarity).checkpoint()
-    pairs = _candidates(lines, similarity).checkpoint()
-    sets = _word_sets(bodies, pairs)
-    shared = F.size(F.array_intersect("words", "other_words"))
-    similar = pairs.join(sets.withColumnRenamed("key", "one"), "one") \
-        .join(sets.select(F.col("key").alias("other"), F.col("words").alias("other_words")), "other") \
-        .where(shared >= similarity * (F.size("words") + F.size("other_words") - shared) - 1e-9)
     places = lines.select("key", F.struct("doc_id", "line").alias("place"))
-    later = similar.select("one", "other") \
-        .join(places.select(F.col("key").alias("one"), F.col("place").alias("one_place")), "one") \
-        .join(places.select(F.col("key").alias("other"), F.col("place").alias("other_place")), "other") \
-        .select(F.when(F.col("one_place") > F.col("other_place"), F.col("one"))
-                .otherwise(F.col("other")).alias("key")).distinct()
+    ends = [F.struct(F.col(f"{end}_place").alias("place"), F.col(end).alias("key")) for end in ("one", "other")]
+    pairs = _candidates(lines, similarity) \
+        .join(places.toDF("one", "one_place"), "one").join(places.toDF("other", "other_place"), "other") \
+        .select(F.greatest(*ends)["key"].alias("later"), F.least(*ends).alias("earlier")) \
+        .checkpoint()
+    sets = _word_sets(bodies, pairs).checkpoint()
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        shared = F.size(F.array_intersect("words", "other_words"))
+        return pairs.select("later", F.col("earlier.key").alias("key")).join(sets, "key") \
+            .join(sets.toDF("later", "other_words"), "later") \
+            .where(shared >= similarity * (F.size("words") + F.size("other_words") - shared) - 1e-9) \
+            .select(F.col("later").alias("key")).distinct()
+
+    # Most lines with a similar one before them resemble the first of its kind, and need no other comparison.
+    resolved = similar(pairs.groupBy("later").agg(F.min("earlier").alias("earlier"))).checkpoint()
+    later = resolved.union(similar(pairs.join(resolved.toDF("later"), "later", "left_anti")))
     firsts = places.join(later.withColumn("similar", F.lit(True)), "key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
