@@ -71,6 +71,22 @@ def as_number(v):
     return 0.0
 
 
+def lenient_seconds(text):
+    """Epoch seconds, also beyond the years that datetime knows."""
+    m = TIME.match(text)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = (int(g) for g in m.groups())
+    year, month = divmod(y * 12 + mo - 1, 12)
+    if year < 1:
+        return None
+    cycles, year = divmod(year, 400)  # the calendar repeats every 146,097 days
+    first = datetime(year + 400, month + 1, 1, tzinfo=timezone.utc)
+    days = (first - datetime(1970, 1, 1, tzinfo=timezone.utc)).days + (cycles - 1) * 146_097 + d - 1
+    seconds = days * 86_400 + h * 3600 + mi * 60 + s
+    return seconds if seconds <= 9_223_372_036_794 else None
+
+
 def lenient(text):
     if not isinstance(text, str):
         return None

@@ -76,3 +76,14 @@ def test_feed_watermarks(spark, small):
            for r in A.feed_watermarks(spark, small).collect()}
     want = {_naive(k): (_naive(p), _naive(t)) for k, (p, t) in last.items()}
     assert got == want
+
+
+def test_events_of_far_years_are_scanned(spark):
+    df = spark.sql("""select 'price' feed, 1L seq, timestamp'2026-02-02 00:00:01' arrival_ts,
+                      timestamp'2300-01-01 00:00:00.000001' event_ts union all
+                      select 'price', 2L, timestamp'2026-02-02 00:00:02', null""")
+    marked, final = A.with_marks, A.marks_and_final(spark, df)[1]
+    rows = marked(spark, df).selectExpr("unix_micros(event_ts) t", "unix_micros(price_mark_before) b") \
+        .orderBy("t").collect()
+    assert [tuple(r) for r in rows] == [(None, final[0]), (final[0], None)]
+    assert final == (10413792000000001, None)

@@ -95,7 +95,7 @@ def test_tolerant_and_extract(spark, odd):
             want = None
         elif isinstance(p, (int, float)):
             want = float(p)
-        elif isinstance(p, str) and re.fullmatch(JJ.DECIMAL_TEXT, p):
+        elif isinstance(p, str) and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", p):
             want = float(p)
         else:
             want = None

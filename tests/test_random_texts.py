@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests import brute
 from tickweave.functions import jsontext as J
-from tickweave.functions.event_time import lenient_event_ts
+from tickweave.functions.json_members import split_members
+from tickweave.functions.event_time import lenient_epoch_seconds
 
 
 def test_lenient_time_on_random_fields(spark):
@@ -23,16 +24,25 @@ def test_lenient_time_on_random_fields(spark):
         zero = rng.choice([True, False])
         f = [str(v).zfill(2) if zero else str(v) for v in fields]
         texts.append(f"{f[0]}{sep}{f[1]}-{f[2]} {f[3]}:{f[4]}:{f[5]}{tail}")
-    texts += ["2024-01-01T00:00:05", "2024-01-01", "", "12345", "2024-02-30 00:00:00"]
+    texts += ["2024-01-01T00:00:05", "2024-01-01", "", "12345", "2024-02-30 00:00:00",
+              "12026-02-03 09:30:05", "2026-02-03 09:30:5000000000", "2026-1-1 0:0:99999999999999"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = {r["t"]: r["ts"] for r in df.select("t", lenient_event_ts(F.col("t")).alias("ts"))
+    got = {r["t"]: r["ts"] for r in df.select("t", lenient_epoch_seconds(F.col("t")).alias("ts"))
            .collect()}
     for t in texts:
-        want = brute.lenient(t)
-        g = got[t]
-        assert (g is None and want is None) or \
-            (g is not None and want is not None
-             and g.replace(tzinfo=None) == want.replace(tzinfo=None)), t
+        assert got[t] == brute.lenient_seconds(t), t
+
+
+def test_number_texts(spark):
+    texts = {"1.5": 1.5, " 2 ": 2.0, "-1e2": -100.0, "NaN": 0.0, "inf": 0.0, "0x1p3": 0.0, "12d": 0.0, "": 0.0}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    value = F.parse_json(F.to_json(F.struct("t")))
+    got = df.select("t", J.as_number(J.member(value, "t")).alias("n")).collect()
+    assert {r["t"]: r["n"] for r in got} == texts
+
+
+def test_half_a_surrogate_pair_as_key():
+    assert [m["key"] for m in split_members('{"a\\ud800":1,"b":2}')] == ["a\ufffd", "b"]
 
 
 def test_single_json_check_on_mutated_records(spark):

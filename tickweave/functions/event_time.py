@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 # year-month-day hour:minute:second at the start of the text, any number of digits each.
 LENIENT_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
 
-# Largest field value accepted; larger ones lie far outside the timestamp range.
-_FIELD_LIMIT = 1_000_000_000
+# A field above this alone leaves the timestamp range, whatever its unit.
+_FIELD_LIMIT = 10_000_000_000_000
 _SECONDS_PER_DAY = 86_400
-_MAX_EPOCH_SECONDS = 253_402_300_799  # 9999-12-31 23:59:59 UTC
+# The last timestamp there is, less the minute that the end of its window needs.
+_MAX_EPOCH_SECONDS = 9_223_372_036_854 - 60
+_MAX_YEAR = 294_247
 
 
 def lenient_epoch_seconds(text: Column) -> Column:
@@ -44,7 +46,7 @@ def _epoch_from_fields(fields: Column) -> Column:
     months = year * 12 + month - 1
     norm_year = F.floor(months / 12)
     norm_month = F.pmod(months, F.lit(12)) + 1
-    year_ok = (norm_year >= 1) & (norm_year <= 9999)
+    year_ok = (norm_year >= 1) & (norm_year <= _MAX_YEAR)
     first_of_month = F.make_date(F.when(year_ok, norm_year.cast("int")),
                                  norm_month.cast("int"), F.lit(1))
     days = F.unix_date(first_of_month).cast("bigint") + day - 1

@@ -51,6 +51,8 @@ def split_members(text: str | None, decoder: json.JSONDecoder | None = None
         key, pos = decoder.raw_decode(text, pos)
         pos += 1  # the colon
         value, end = decoder.raw_decode(text, pos)
+        # Half of a surrogate pair, written as an escape, is no character.
+        key = key.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
         out.append({"pos": len(out), "key": key, "value_type": _kind(value),
                     "value_json": text[pos:end]})
         if text.startswith("}", end):

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # cannot overflow the task's stack.
 STRING_OR_SPACE = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\n\r]+'
 
+# A string that reads entirely as a decimal number, with an optional exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 # White space allowed around a JSON text.
 JSON_SPACE = "[ \t\n\r]"
 
@@ -99,8 +102,10 @@ def as_number(value: Column) -> Column:
     other string 0.0; true is 1.0 and false 0.0; null, objects and arrays 0.0.
     NULL when the member is absent.
     """
-    return F.when(value.isNotNull(),
-                  F.coalesce(F.try_variant_get(value, "$", "double"), F.lit(0.0)))
+    text = F.trim(F.try_variant_get(value, "$", "string"))
+    other = (variant_kind(value) == "string") & ~text.rlike(DECIMAL_TEXT)
+    return F.when(value.isNotNull(), F.coalesce(
+        F.when(~other, F.try_variant_get(value, "$", "double")), F.lit(0.0)))
 
 
 def compact(text: Column) -> Column:

@@ -17,10 +17,8 @@ from tickweave.sources.tables import read_feed, read_table
 
 FEEDS = ("price", "tx")
 
-# A string that reads entirely as a decimal number, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A string that reads entirely as a whole number.
-WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
 # Full microsecond precision for zoneless timestamps in exported JSON.
 NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -190,7 +188,7 @@ def extract_number(value: Column) -> Column:
     kind = J.variant_kind(value)
     text = F.try_variant_get(value, "$", "string")
     return (F.when(kind == "number", F.try_variant_get(value, "$", "double"))
-            .when((kind == "string") & text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+            .when((kind == "string") & text.rlike(J.DECIMAL_TEXT), text.try_cast("double")))
 
 
 def extract_whole(value: Column) -> Column:
@@ -199,7 +197,8 @@ def extract_whole(value: Column) -> Column:
     kind = J.variant_kind(value)
     text = F.try_variant_get(value, "$", "string")
     exact = F.try_variant_get(value, "$", "decimal(38,10)")
-    from_number = F.when(exact == F.floor(exact), F.try_variant_get(value, "$", "bigint"))
+    near = F.try_variant_get(value, "$", "double")  # keeps fractions too small for the decimal
+    from_number = F.when((exact == F.floor(exact)) & (near == F.floor(near)), F.try_variant_get(value, "$", "bigint"))
     from_text = F.when(text.rlike(WHOLE_TEXT),
                        F.regexp_replace(text, r"\.0*$", "").try_cast("bigint"))
     return F.when(kind == "number", from_number).when(kind == "string", from_text)
@@ -265,5 +264,5 @@ def variant_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         name.alias("name"),
         price.alias("price"),
         F.when(whole, F.try_variant_get(v, "$.price", "bigint")).alias("price_int"),
-        F.when(name.rlike(r"^[+-]?[0-9]+$"), F.try_variant_get(v, "$.name", "bigint"))
+        F.when(name.rlike(r"^[+-]?[0-9]+\z"), F.try_variant_get(v, "$.name", "bigint"))
         .alias("name_num"))

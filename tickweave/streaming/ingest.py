@@ -17,9 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tickweave.operators import decode as D
 from tickweave.session import work_dir
 
-# How long a copy of a record may trail it in arrival time and still be recognised.
-DEDUP_DELAY = "10 minutes"
-
 
 class FeedIngest:
     """Typed and quarantine tables of one feed below ``folder``."""
@@ -42,8 +39,8 @@ class FeedIngest:
 
     def start(self, raw_stream: DataFrame, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
-        once = (raw_stream.withWatermark("arrival_ts", DEDUP_DELAY)
-                .dropDuplicatesWithinWatermark(["seq"]))
+        # Without a watermark: a delayed shard's records must not count as late.
+        once = raw_stream.dropDuplicates(["seq"])
         writer = once.writeStream.foreachBatch(self.process) \
             .option("checkpointLocation", checkpoint)
         if available_now:
