@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.llm.texts import whole
+from tickweave.operators.small import join_lookup
 
 SIMILARITY = 0.8
 RARITY_BITS = 20
 FILTER_BITS = 24
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17  # so that a chunk's arrays stay in the processor's cache
+PENDING_PAIRS = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _VALUES = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64)
@@ -57,14 +59,14 @@ class Lines:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * powers)])
         inverse = _powers(pow(_FACTOR, -1, 1 << 64), len(data))
         self.words = _mixed((sums[ends] - sums[starts]) * inverse[starts])
-        breaks = np.cumsum(data == 10)
-        line = breaks[starts] if len(starts) else np.zeros(0, np.int64)
+        breaks = np.flatnonzero(data == 10)
+        line = np.searchsorted(breaks, starts)
         self.first = np.flatnonzero(np.diff(line, prepend=-1))
         self.line = line[self.first]
         self.of_word = np.repeat(np.arange(len(self.first)), np.diff([*self.first, len(line)]))
         # The first break of each text, to count its lines from 0.
         begins = np.cumsum([0, *(len(t) + 1 for t in texts)])[:-1]
-        text_first = breaks[begins]
+        text_first = np.searchsorted(breaks, begins, side="right")
         self.text = np.searchsorted(text_first, self.line, side="right") - 1
         self.number = self.line - text_first[self.text]
         turn = np.arange(len(line)) - self.first[self.of_word]
@@ -73,7 +75,7 @@ class Lines:
     def sets(self, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct words of all lines from rare to frequent, and where each line's begin."""
         count = rarity[self.words & np.uint64(len(rarity) - 1)]
-        order = np.lexsort((self.words, count, self.of_word))
+        order = np.lexsort((self.words, self.of_word << 32 | count))
         words, line = self.words[order], self.of_word[order]
         new = np.ones(len(words), bool)
         new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
@@ -107,7 +109,7 @@ def word_rarity(bodies: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
         for _, lines in _chunks(batches):
-            total += np.bincount((lines.words & np.uint64(len(total) - 1)).astype(np.int64), minlength=len(total))
+            np.add.at(total, (lines.words & np.uint64(len(total) - 1)).astype(np.int64), 1)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "words"])
 
@@ -125,61 +127,102 @@ def _distinct_lines(bodies: DataFrame, rarity: np.ndarray, similarity: float) ->
             sizes = np.diff([*first, len(words)])
             prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
             turn = np.arange(len(words)) - np.repeat(first, sizes)
-            parity = _sums(np.bitwise_xor, np.uint64(1) << (words >> np.uint64(58)), first)
+            bits, high = np.uint64(1) << (words >> np.uint64(58)), (words >> np.uint64(57) & np.uint64(1)).astype(bool)
+            parity = [_sums(np.bitwise_xor, np.where(half, bits, np.uint64(0)), first).view(np.int64)
+                      for half in (high, ~high)]
             yield pa.RecordBatch.from_arrays([
                 pa.array(lines.key), pa.array([ids[i] for i in lines.text.tolist()], pa.int64()),
-                pa.array(lines.number), pa.array(sizes), pa.array(parity.view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32()),
-                                         pa.array(words[turn < np.repeat(prefix, sizes)].view(np.int64)))],
-                ["key", "doc_id", "line", "size", "parity", "prefix"])
-
-    lines = bodies.mapInArrow(
-        run, "key long, doc_id long, line long, size long, parity long, prefix array<long>")
-    return lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity", "prefix"))
+                pa.array(lines.number), pa.array(sizes), *map(pa.array, parity),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32()), pa.array(
+                    words[turn < np.repeat(prefix, sizes)].astype(np.uint32).view(np.int32)))],
+                ["key", "doc_id", "line", "size", "parity", "parity2", "prefix"])
+
+    lines = bodies.mapInArrow(run, "key long, doc_id long, line long, size long, parity long, parity2 long, "
+                                   "prefix array<int>")
+    return lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity", "parity2", "prefix"))
                                     .alias("first")).select("key", "first.*")
 
 
-def _candidates(lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of wordings that share a prefix word and pass the filters."""
-    def pairs(word, size, turn, parity, key) -> pa.RecordBatch:
-        ones, others = [], []
-        at, shift = np.arange(len(word)), 0
-        while len(at):  # compare each row with the next, the one after it, and so on
-            shift += 1
-            at = at[at + shift < len(word)]
-            to = at + shift
-            # Rows are sorted by size: once another is too long, so are all behind it.
-            near = (word[at] == word[to]) & (size[at] >= similarity * size[to] - 1e-9)
-            at, to = at[near], to[near]
-            both = size[at] + size[to]
-            shared = np.ceil(similarity / (1 + similarity) * both - 1e-9)
-            fits = (np.minimum(size[at] - turn[at], size[to] - turn[to]) >= shared) & (
-                np.bitwise_count((parity[at] ^ parity[to]).view(np.uint64)) <= both - 2 * shared)
-            ones.append(np.minimum(key[at], key[to])[fits])
-            others.append(np.maximum(key[at], key[to])[fits])
-        none = np.zeros(0, np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([none, *ones])),
-                                           pa.array(np.concatenate([none, *others]))], ["one", "other"])
+def _pairs(rows: np.ndarray, similarity: float, every: bool) -> pa.RecordBatch:
+    """Each line of some words' groups with earlier ones that may be similar.
 
+    A line that has a very close one before it is paired with the closest only,
+    and marked if it has ``more``, unless ``every`` pair is asked for.
+    """
+    word, size, turn, parity, parity2, key, doc, number, wanted = rows
+    closest, partner, fitting = np.full(len(word), np.iinfo(np.int64).max), *np.zeros((2, len(word)), np.int64)
+    found, held = [np.zeros((3, 0), np.int64)], 0
+    # A quarter of the differing words that similar lines of this size may have.
+    close = np.where(every, -1, size * (1 - similarity) / (1 + similarity) / 2)
+
+    def open_pairs() -> np.ndarray:
+        pairs = np.hstack(found)
+        return pairs[:, closest[pairs[0]] > close[pairs[0]]]
+
+    # The first word shared with a longer line lies even nearer the front.
+    at, shift = np.flatnonzero(turn <= size - np.ceil(2 * similarity / (1 + similarity) * size - 1e-9)), 0
+    while len(at):  # compare each row with the next, the one after it, and so on
+        shift += 1
+        at = at[at + shift < len(word)]
+        to = at + shift
+        # Rows are sorted by size: once another is too long, so are all behind it.
+        near = (word[at] == word[to]) & (size[at] >= similarity * size[to] - 1e-9)
+        at, to = at[near], to[near]
+        both = size[at] + size[to]
+        shared = np.ceil(similarity / (1 + similarity) * both - 1e-9)
+        differ = np.bitwise_count((parity[at] ^ parity[to]).view(np.uint64)).astype(np.int64) + np.bitwise_count(
+            (parity2[at] ^ parity2[to]).view(np.uint64))
+        fits = (np.minimum(size[at] - turn[at], size[to] - turn[to]) >= shared) & (differ <= both - 2 * shared) & (
+            key[at] != key[to])
+        one, other, differ = at[fits], to[fits], differ[fits]
+        swap = doc[one] < doc[other]
+        for column, before in ((number, doc[one] == doc[other]), (key, (doc[one] == doc[other]) & (
+                number[one] == number[other]))):
+            swap = np.where(before, column[one] < column[other], swap)
+        for chosen, later, earlier in ((swap, other, one), (~swap, one, other)):
+            chosen = chosen & (wanted[later] == 1)
+            later, earlier, apart = later[chosen], earlier[chosen], differ[chosen]
+            better = apart < closest[later]
+            closest[later[better]], partner[later[better]] = apart[better], earlier[better]
+            fitting[later] += 1
+            found.append(np.stack([later, earlier, apart]))
+            held += len(later)
+        if held > PENDING_PAIRS:
+            found = [open_pairs()]
+            held = found[0].shape[1] // 2
+    sure = np.flatnonzero(closest <= close)
+    later, earlier, apart = np.hstack([open_pairs(), np.stack([sure, partner[sure], closest[sure]])])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(key[later]), pa.array(key[earlier]), pa.array(apart), pa.array((closest[later] <= close[later]) & (fitting[later] > 1))],
+        ["later", "earlier", "apart", "more"])
+
+
+def _candidates(lines: DataFrame, similarity: float, every: bool = False) -> DataFrame:
+    """``later, earlier, apart, more`` for ``wanted`` lines that share a prefix word with an earlier one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.empty((5, 0), np.int64)
+        kept = np.empty((9, 0), np.int64)
         for batch in batches:
             rows = np.hstack([kept, np.stack([column.to_numpy() for column in batch.columns])])
             # The last word may go on in the next batch.
             end = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
             kept = rows[:, end:]
-            yield pairs(*rows[:, :end])
-        yield pairs(*kept)
+            yield _pairs(rows[:, :end], similarity, every)
+        yield _pairs(kept, similarity, every)
 
-    return lines.select("key", "size", "parity", F.posexplode("prefix").alias("turn", "word")) \
-        .select("word", "size", F.col("turn").cast("long").alias("turn"), "parity", "key") \
-        .repartition("word").sortWithinPartitions("word", "size") \
-        .mapInArrow(run, "one long, other long").distinct()
+    columns = ["word", "size", "turn", "parity", "parity2", "key", "doc_id", "line", "wanted"]
+    rows = lines.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1 << 63))) \
+        .select("*", F.posexplode("prefix").alias("turn", "word")).select(columns)
+    if every:
+        rows = join_lookup(rows, rows.where("wanted = 1").select("word").distinct(), ["word"], "left_semi")
+    return rows.select(columns).repartition("word").sortWithinPartitions("word", "size") \
+        .select([F.col(column).cast("long") for column in columns]) \
+        .mapInArrow(run, "later long, earlier long, apart long, more boolean") \
+        .groupBy("later", "earlier").agg(F.min("apart").alias("apart"), F.max("more").alias("more"))
 
 
 def _word_sets(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``key, words`` for the wordings in ``pairs``, and for few others that share bits with them."""
-    keys = pairs.select(F.explode(F.array("later", "earlier.key")).alias("key"))
+    """``key, words`` for the lines in ``pairs``, and for few others that share bits with them."""
+    keys = pairs.select(F.explode(F.array("later", "earlier")).alias("key"))
     bits = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
     wanted = np.zeros(1 << (FILTER_BITS - 6), np.int64)  # one row at most for each element
     for slot, found in keys.groupBy(F.shiftright(bits, 6)).agg(F.bit_or(F.call_function(
@@ -196,8 +239,16 @@ def _word_sets(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(lines.key[chosen]), pa.ListArray.from_arrays(
                 pa.array([*first, len(words)], pa.int32()), pa.array(words.view(np.int64)))], ["key", "words"])
 
-    return bodies.mapInArrow(run, "key long, words array<long>") \
-        .join(keys.distinct(), "key", "left_semi").dropDuplicates(["key"])
+    return bodies.mapInArrow(run, "key long, words array<long>").dropDuplicates(["key"])
+
+
+def _similar(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The ``key`` of each later line in ``pairs`` that is similar to its earlier one, word by word."""
+    shared = F.size(F.array_intersect("words", "other_words"))
+    return pairs.select("later", "earlier").join(sets.toDF("later", "words"), "later") \
+        .join(sets.toDF("earlier", "other_words"), "earlier") \
+        .where(shared >= similarity * (F.size("words") + F.size("other_words") - shared) - 1e-9) \
+        .select(F.col("later").alias("key")).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id",
@@ -213,25 +264,22 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str
     """
     bodies = _bodies(docs, doc_id, text)
     lines = _distinct_lines(bodies, word_rarity(bodies), similarity).checkpoint()
-    places = lines.select("key", F.struct("doc_id", "line").alias("place"))
-    ends = [F.struct(F.col(f"{end}_place").alias("place"), F.col(end).alias("key")) for end in ("one", "other")]
-    pairs = _candidates(lines, similarity) \
-        .join(places.toDF("one", "one_place"), "one").join(places.toDF("other", "other_place"), "other") \
-        .select(F.greatest(*ends)["key"].alias("later"), F.least(*ends).alias("earlier")) \
-        .checkpoint()
+    pairs = _candidates(lines.withColumn("wanted", F.lit(1)), similarity).checkpoint()
+    # Most lines with a similar one before them resemble the closest, and need no other comparison.
+    closest = pairs.groupBy("later").agg(F.min_by("earlier", F.struct("apart", "earlier")).alias("earlier"))
     sets = _word_sets(bodies, pairs).checkpoint()
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        shared = F.size(F.array_intersect("words", "other_words"))
-        return pairs.select("later", F.col("earlier.key").alias("key")).join(sets, "key") \
-            .join(sets.toDF("later", "other_words"), "later") \
-            .where(shared >= similarity * (F.size("words") + F.size("other_words") - shared) - 1e-9) \
-            .select(F.col("later").alias("key")).distinct()
-
-    # Most lines with a similar one before them resemble the first of its kind, and need no other comparison.
-    resolved = similar(pairs.groupBy("later").agg(F.min("earlier").alias("earlier"))).checkpoint()
-    later = resolved.union(similar(pairs.join(resolved.toDF("later"), "later", "left_anti")))
-    firsts = places.join(later.withColumn("similar", F.lit(True)), "key", "left")
+    similar = _similar(sets, closest, similarity).checkpoint()
+    unsure = pairs.join(similar.toDF("later"), "later", "left_anti")
+    later = similar.union(_similar(sets, unsure.join(closest, ["later", "earlier"], "left_anti"), similarity))
+    # Lines whose closest one is not similar after all, though it seemed so, are compared with every other.
+    again = unsure.where("more").select(F.col("later").alias("key"), F.lit(1).alias("wanted")).distinct().checkpoint()
+    if not again.isEmpty():
+        marked = join_lookup(lines, again, ["key"]).fillna(0, ["wanted"])
+        every = _candidates(marked, similarity, every=True).checkpoint()
+        later = later.union(_similar(_word_sets(bodies, every), every, similarity))
+    later = later.distinct()
+    firsts = lines.select("key", F.struct("doc_id", "line").alias("place")) \
+        .join(later.withColumn("similar", F.lit(True)), "key", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, found in _chunks(batches):
