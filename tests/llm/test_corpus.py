@@ -189,6 +189,23 @@ def test_repeated_lines_like_all_pairs(spark):
     assert left == {i: t for i, t in kept.items() if t}
 
 
+def test_lines_with_many_close_but_different_neighbours(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(40)]
+    lines = []
+    for number in range(240):
+        words = list(base)
+        for place in rng.sample(range(40), rng.choice([4, 5, 5, 6])):
+            words[place] = f"w{rng.randint(40, 70)}"
+        lines.append(" ".join(words))
+    sets = [set(line.split()) for line in lines]
+    want = {(n, 0) for n, own in enumerate(sets)
+            if any(len(own & other) >= 0.8 * len(own | other) - 1e-9 for other in sets[:n])}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert 0 < len(want) < len(lines)
+    assert set(map(tuple, line_dedup.repeated_lines(docs).collect())) == want
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(6)
     sounds = {"one": ["ka", "to", "mi", "ru"], "two": ["sch", "ung", "ein", "ber"]}

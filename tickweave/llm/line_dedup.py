@@ -24,6 +24,7 @@ RARITY_BITS = 20
 FILTER_BITS = 24
 CHUNK_BYTES = 1 << 17  # so that a chunk's arrays stay in the processor's cache
 PENDING_PAIRS = 1 << 20
+NEAREST = 8  # pairs of a line that are compared first; lines similar to none of them meet all others
 _FACTOR = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _VALUES = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64)
@@ -143,21 +144,35 @@ def _distinct_lines(bodies: DataFrame, rarity: np.ndarray, similarity: float) ->
                                     .alias("first")).select("key", "first.*")
 
 
-def _pairs(rows: np.ndarray, similarity: float, every: bool) -> pa.RecordBatch:
+def _nearest(pairs: np.ndarray) -> np.ndarray:
+    """Of each line's pairs, those that seem to differ least."""
+    pairs = pairs[:, np.lexsort((pairs[2], pairs[0]))]
+    first = np.flatnonzero(np.diff(pairs[0], prepend=-1))
+    turn = np.arange(pairs.shape[1]) - np.repeat(first, np.diff([*first, pairs.shape[1]]))
+    return pairs[:, turn < NEAREST]
+
+
+def _pairs(rows: np.ndarray, similarity: float, every: bool) -> Iterator[pa.RecordBatch]:
     """Each line of some words' groups with earlier ones that may be similar.
 
     A line that has a very close one before it is paired with the closest only,
-    and marked if it has ``more``, unless ``every`` pair is asked for.
+    others with the ``NEAREST``, and marked if there are ``more``, unless
+    ``every`` pair is asked for.
     """
     word, size, turn, parity, parity2, key, doc, number, wanted = rows
     closest, partner, fitting = np.full(len(word), np.iinfo(np.int64).max), *np.zeros((2, len(word)), np.int64)
     found, held = [np.zeros((3, 0), np.int64)], 0
     # A quarter of the differing words that similar lines of this size may have.
-    close = np.where(every, -1, size * (1 - similarity) / (1 + similarity) / 2)
+    close = size * (1 - similarity) / (1 + similarity) / 2
 
     def open_pairs() -> np.ndarray:
         pairs = np.hstack(found)
-        return pairs[:, closest[pairs[0]] > close[pairs[0]]]
+        return _nearest(pairs[:, closest[pairs[0]] > close[pairs[0]]])
+
+    def batch(pairs: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
+        later, earlier, apart = pairs
+        return pa.RecordBatch.from_arrays([pa.array(key[later]), pa.array(key[earlier]), pa.array(apart), pa.array(
+            more)], ["later", "earlier", "apart", "more"])
 
     # The first word shared with a longer line lies even nearer the front.
     at, shift = np.flatnonzero(turn <= size - np.ceil(2 * similarity / (1 + similarity) * size - 1e-9)), 0
@@ -187,14 +202,20 @@ def _pairs(rows: np.ndarray, similarity: float, every: bool) -> pa.RecordBatch:
             fitting[later] += 1
             found.append(np.stack([later, earlier, apart]))
             held += len(later)
-        if held > PENDING_PAIRS:
+        if held > PENDING_PAIRS and every:
+            pairs = np.hstack(found)
+            yield batch(pairs, np.zeros(pairs.shape[1], bool))
+            found, held = [pairs[:, :0]], 0
+        elif held > PENDING_PAIRS:
             found = [open_pairs()]
             held = found[0].shape[1] // 2
+    if every:
+        pairs = np.hstack(found)
+        yield batch(pairs, np.zeros(pairs.shape[1], bool))
+        return
     sure = np.flatnonzero(closest <= close)
-    later, earlier, apart = np.hstack([open_pairs(), np.stack([sure, partner[sure], closest[sure]])])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(key[later]), pa.array(key[earlier]), pa.array(apart), pa.array((closest[later] <= close[later]) & (fitting[later] > 1))],
-        ["later", "earlier", "apart", "more"])
+    pairs = np.hstack([open_pairs(), np.stack([sure, partner[sure], closest[sure]])])
+    yield batch(pairs, fitting[pairs[0]] > np.where(closest[pairs[0]] <= close[pairs[0]], 1, NEAREST))
 
 
 def _candidates(lines: DataFrame, similarity: float, every: bool = False) -> DataFrame:
@@ -206,8 +227,8 @@ def _candidates(lines: DataFrame, similarity: float, every: bool = False) -> Dat
             # The last word may go on in the next batch.
             end = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
             kept = rows[:, end:]
-            yield _pairs(rows[:, :end], similarity, every)
-        yield _pairs(kept, similarity, every)
+            yield from _pairs(rows[:, :end], similarity, every)
+        yield from _pairs(kept, similarity, every)
 
     columns = ["word", "size", "turn", "parity", "parity2", "key", "doc_id", "line", "wanted"]
     rows = lines.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1 << 63))) \
@@ -242,6 +263,14 @@ def _word_sets(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
     return bodies.mapInArrow(run, "key long, words array<long>").dropDuplicates(["key"])
 
 
+def _holding(bodies: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts in which the lines of ``pairs`` have their first place."""
+    place = F.coalesce("doc_id", F.lit(-1 << 63)).alias("place")
+    keys = pairs.select(F.explode(F.array("later", "earlier")).alias("key")).distinct()
+    places = join_lookup(lines, keys, ["key"], "left_semi").select(place).distinct()
+    return join_lookup(bodies.select("*", place), places, ["place"], "left_semi").drop("place")
+
+
 def _similar(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The ``key`` of each later line in ``pairs`` that is similar to its earlier one, word by word."""
     shared = F.size(F.array_intersect("words", "other_words"))
@@ -270,13 +299,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str
     sets = _word_sets(bodies, pairs).checkpoint()
     similar = _similar(sets, closest, similarity).checkpoint()
     unsure = pairs.join(similar.toDF("later"), "later", "left_anti")
-    later = similar.union(_similar(sets, unsure.join(closest, ["later", "earlier"], "left_anti"), similarity))
-    # Lines whose closest one is not similar after all, though it seemed so, are compared with every other.
-    again = unsure.where("more").select(F.col("later").alias("key"), F.lit(1).alias("wanted")).distinct().checkpoint()
+    others = _similar(sets, unsure.join(closest, ["later", "earlier"], "left_anti"), similarity).checkpoint()
+    later = similar.union(others)
+    # Lines similar to none of their nearest ones are compared with every other.
+    again = unsure.where("more").select(F.col("later").alias("key"), F.lit(1).alias("wanted")).distinct() \
+        .join(others, "key", "left_anti").checkpoint()
     if not again.isEmpty():
         marked = join_lookup(lines, again, ["key"]).fillna(0, ["wanted"])
         every = _candidates(marked, similarity, every=True).checkpoint()
-        later = later.union(_similar(_word_sets(bodies, every), every, similarity))
+        later = later.union(_similar(_word_sets(_holding(bodies, lines, every), every), every, similarity))
     later = later.distinct()
     firsts = lines.select("key", F.struct("doc_id", "line").alias("place")) \
         .join(later.withColumn("similar", F.lit(True)), "key", "left")
