@@ -120,3 +120,16 @@ def test_replay_range_is_the_slice_of_the_whole_job(spark, odd):
            if start <= brute.minute(t["event_ts"]).replace(tzinfo=None) < end]
     assert got == brute.minute_join(prices, txs)
     assert sum(got.values()) > 0
+
+
+def test_a_group_hot_in_transactions_is_split(spark):
+    # Made-up feeds: one price with many transactions, one without any, and records of no group.
+    p = spark.sql("""SELECT * FROM VALUES (1L, 'AAA', 10.0D), (2L, 'BBB', 20.0D), (3L, NULL, 1.0D) v(seq, name, price)""") \
+        .selectExpr("*", "'t' event_time", "timestamp'2026-06-01 09:30:05' event_ts")
+    t = spark.range(5000).selectExpr("id seq", "if(id < 4000, 'AAA', NULL) name", "string(id) tx_name", "'t' event_time",
+                                     "timestamp'2026-06-01 09:30:07' event_ts")
+    hot = JN.hot_groups(JN.with_window(p), JN.with_window(t), 100).collect()
+    assert [(r["name"], r["price_parts"], r["tx_parts"], r["has_txs"]) for r in hot] == [("AAA", 1, 40, True)]
+    got = _count(JN.minute_join(p, t, split_rows=100))
+    assert got == _count(JN.minute_join(p, t, split_rows=None))
+    assert sum(got.values()) == 4001

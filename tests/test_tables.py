@@ -119,3 +119,12 @@ def test_name_variants(spark, odd):
         assert r["canonical"] == Q.canonical_name(r["name"])
         by_canonical[r["canonical"]].add(r["name"])
     assert all(len(v) > 1 for v in by_canonical.values())
+
+
+def test_symbol_shares_add_up(spark, odd):
+    records = Counter((r["feed"], r["name"]) for r in Q.decoded_both(spark, odd).collect())
+    totals = Counter()
+    for (feed, _), n in records.items():
+        totals[feed] += n
+    got = {(r["feed"], r["name"]): (r["records"], r["share"]) for r in Q.symbol_skew_report(spark, odd).collect()}
+    assert got == {key: (n, n / totals[key[0]]) for key, n in records.items()}

@@ -63,10 +63,10 @@ def replay_after_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The records each feed reads again after restarting from its last completed checkpoint."""
     pos = positions(spark, folder).select("feed", "shard", "resume_after_seq")
     parts = [read_feed(spark, folder, f).withColumn("feed", F.lit(f)) for f in FEEDS]
-    raw = parts[0].unionByName(parts[1]).distinct()
+    raw = parts[0].unionByName(parts[1])
     j = join_lookup(raw, pos, on=["feed", "shard"], how="left")
     return j.filter(_after(F.col("seq"), F.col("resume_after_seq"))).select(
-        "feed", "seq", "shard", "arrival_ts", "value")
+        "feed", "seq", "shard", "arrival_ts", "value").distinct()
 
 
 def checkpoint_progress(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,32 +13,28 @@ hash-partitioned sort-merge joins: each group meets in one partition and no
 pair outside a group is ever formed.
 
 Groups whose output would be very large are split: their prices are spread
-over ``parts`` salt values and the right-hand rows of the group are copied to
-every part, so a hot group's output is produced by several tasks.
+over ``price_parts`` and their transactions over ``tx_parts``, and each pair
+of parts is joined on its own, so a hot group's output is produced by several
+tasks.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.event_time import window_start
+from tickweave.operators.small import BROADCAST_ROW_LIMIT
 
 NOT_FOUND = "Not Found"
 KEY = ["name", "window_start"]
+PARTS = ["price_part", "tx_part"]
 JOINED_COLUMNS = ["name", "event_time", "tx_name", "price", "check_name",
                   "check_event_time"]
 OUTPUT_COLUMNS = JOINED_COLUMNS + ["double_price"]
 
 # Output rows one task should produce for a single group before it is split.
 DEFAULT_SPLIT_ROWS = 2_000_000
-# Hot groups handled by splitting. The list is broadcast, so its size is
-# bounded here; groups beyond it still join exactly, only without the split.
-DEFAULT_MAX_HOT_GROUPS = 20_000
-# Upper bound on the parts of one group.
-MAX_PARTS = 4096
 
 
 def fill_unmatched(matched: F.Column, value: F.Column, default) -> F.Column:
@@ -55,7 +51,7 @@ def with_window(df: DataFrame, window_seconds: int = 60) -> DataFrame:
 
 def _distinct(df: DataFrame, dedup_key: str | None, salted: bool,
               keep_groups: F.Column | None = None) -> DataFrame:
-    """Co-locate each group (and salt), drop copies and undecodable rows.
+    """Co-locate each group (and its parts), drop copies and undecodable rows.
 
     Copies of one record share its key, so they fall into the same group; the
     exchange that serves the join also serves the de-duplication. Rows carrying
@@ -63,7 +59,7 @@ def _distinct(df: DataFrame, dedup_key: str | None, salted: bool,
     be pushed back into the decoding projections. ``keep_groups`` optionally
     restricts the groups by a predicate on ``window_start``.
     """
-    part_cols = KEY + (["salt"] if salted else [])
+    part_cols = KEY + (PARTS if salted else [])
     # A row without a symbol or minute belongs to no group. Testing the keys
     # on every side also makes the prices' and doubled prices' exchanges
     # identical (a join infers this test only for its right side), so Spark
@@ -100,11 +96,15 @@ def price_tx_join(prices: DataFrame, txs: DataFrame, not_found: str = NOT_FOUND,
     """First join: prices left-joined to transactions of the same group.
 
     Inputs carry ``name, window_start`` plus ``event_time, price`` (prices) and
-    ``check_event_time, tx_name, _tx`` (transactions).
+    ``check_event_time, tx_name, _tx`` (transactions). A price marked
+    ``has_txs`` meets its transactions in parts, so one that is empty says
+    nothing about the price.
     """
     keys = keys or KEY
     j = prices.join(txs, on=keys, how="left")
     matched = F.col("_tx").isNotNull()
+    if "has_txs" in prices.columns:
+        j = j.filter(matched | ~F.col("has_txs"))
     return j.select(
         *[c for c in keys if c != "name"],
         "name", "event_time",
@@ -145,49 +145,43 @@ def group_sizes(prices: DataFrame, txs: DataFrame) -> DataFrame:
                     (n * F.greatest(m, F.lit(1)) * n).alias("out_rows"))
 
 
-def hot_groups(prices: DataFrame, txs: DataFrame, split_rows: int,
-               max_groups: int = DEFAULT_MAX_HOT_GROUPS) -> DataFrame | None:
+def _decoded_once(df: DataFrame) -> DataFrame:
+    """Decoder output written once, so that counting groups and joining do not both parse it."""
+    if "reason" not in df.columns:
+        return df
+    return df.filter(F.col("reason") == "ok").drop("reason").checkpoint()
+
+
+def hot_groups(prices: DataFrame, txs: DataFrame, split_rows: int) -> DataFrame | None:
     """Groups whose output exceeds ``split_rows``, with the parts to split them into.
 
-    Collects at most ``max_groups`` rows (the largest groups) to the driver and
-    returns them as a small DataFrame, or None when no group is that large.
+    None when no group is that large. Rows without a symbol or minute belong to
+    no group.
     """
-    sizes = group_sizes(prices.select(*KEY), txs.select(*KEY)).filter(
-        F.col("out_rows") > split_rows)
-    top = (sizes.orderBy(F.col("out_rows").desc()).limit(max_groups)
-           .select(*KEY, "n_prices", "out_rows").collect())
-    if not top:
+    parts = F.ceil(F.col("out_rows") / split_rows)
+    hot = group_sizes(prices.select(*KEY).dropna(), txs.select(*KEY).dropna()).filter(F.col("out_rows") > split_rows) \
+        .withColumn("price_parts", F.least("n_prices", parts)) \
+        .withColumn("tx_parts", F.greatest(F.lit(1), F.least("n_txs", F.ceil(parts / F.col("price_parts"))))) \
+        .select(*KEY, (F.col("n_txs") > 0).alias("has_txs"), "price_parts", "tx_parts").checkpoint()
+    found = hot.count()
+    if not found:
         return None
-    rows = []
-    for r in top:
-        parts = min(MAX_PARTS, r["n_prices"], math.ceil(r["out_rows"] / split_rows))
-        if parts > 1:
-            rows.append((r["name"], r["window_start"], int(parts)))
-    if not rows:
-        return None
-    spark = prices.sparkSession
-    return spark.createDataFrame(rows, "name string, window_start timestamp, parts int")
-
-
-def _salt_left(df: DataFrame, hot: DataFrame, salt_source: list[str]) -> DataFrame:
-    """Give each row of a hot group one of its parts, from a hash of the row."""
-    j = df.join(F.broadcast(hot), on=KEY, how="left")
-    salt = F.when(F.col("parts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(*salt_source), F.col("parts")).cast("int"))
-    return j.withColumn("salt", salt).drop("parts")
+    return F.broadcast(hot) if found <= BROADCAST_ROW_LIMIT else hot
 
 
-def _salt_right(df: DataFrame, hot: DataFrame) -> DataFrame:
-    """Copy each row of a hot group to every part of the group."""
-    j = df.join(F.broadcast(hot), on=KEY, how="left")
-    parts = F.coalesce(F.col("parts"), F.lit(1))
-    return j.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+def _in_parts(df: DataFrame, hot: DataFrame, own: str | None, source: list[str]) -> DataFrame:
+    """Each row in one of its group's parts of kind ``own``, copied to all parts of other kinds."""
+    df = df.join(hot, on=KEY, how="left").withColumn("has_txs", F.coalesce("has_txs", F.lit(False)))
+    for part in PARTS:
+        count = F.coalesce(f"{part}s", F.lit(1))
+        df = df.withColumn(part, F.pmod(F.xxhash64(*source), count) if part == own
+                           else F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    return df.drop("price_parts", "tx_parts", *([] if own == "price_part" else ["has_txs"]))
 
 
 def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "seq",
                 window_seconds: int = 60, not_found: str = NOT_FOUND,
                 missing_price: float = 0.0, split_rows: int | None = DEFAULT_SPLIT_ROWS,
-                max_hot_groups: int = DEFAULT_MAX_HOT_GROUPS,
                 with_first: bool = False,
                 keep_groups: F.Column | None = None,
                 keep_window: bool = False,
@@ -210,23 +204,24 @@ def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "s
     t = _txs_side(with_window(txs, window_seconds), dedup_key)
     hot = None
     if split_rows is not None:
-        probe_p, probe_t = p, t
         if keep_groups is not None:
-            probe_p, probe_t = p.filter(keep_groups), t.filter(keep_groups)
-        hot = hot_groups(probe_p, probe_t, split_rows, max_hot_groups)
-    salt_source = [dedup_key] if dedup_key else ["name", "event_time", "price"]
+            p, t = p.filter(keep_groups), t.filter(keep_groups)
+        p, t = _decoded_once(p), _decoded_once(t)
+        hot = hot_groups(p, t, split_rows)
     if hot is None:
         p_side = _distinct(p, dedup_key, salted=False, keep_groups=keep_groups)
         t_side = _distinct(t, dedup_key, salted=False, keep_groups=keep_groups)
         keys = KEY
         d_side = p_side
     else:
-        keys = KEY + ["salt"]
-        p_side = _distinct(_salt_left(p, hot, salt_source), dedup_key, salted=True,
+        keys = KEY + PARTS
+        price_source = [dedup_key] if dedup_key else ["event_time", "price"]
+        tx_source = [dedup_key] if dedup_key else ["check_event_time", "tx_name"]
+        p_side = _distinct(_in_parts(p, hot, "price_part", price_source), dedup_key, salted=True,
                            keep_groups=keep_groups)
-        t_side = _distinct(_salt_right(t, hot), dedup_key, salted=True,
+        t_side = _distinct(_in_parts(t, hot, "tx_part", tx_source), dedup_key, salted=True,
                            keep_groups=keep_groups)
-        d_side = _distinct(_salt_right(p.drop(*carry), hot), dedup_key, salted=True,
+        d_side = _distinct(_in_parts(p.drop(*carry), hot, None, []), dedup_key, salted=True,
                            keep_groups=keep_groups)
     first = price_tx_join(p_side.drop(*([dedup_key] if dedup_key else [])),
                           t_side.drop(*([dedup_key] if dedup_key else [])),

@@ -85,8 +85,9 @@ def symbol_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded records per feed and exact symbol, and their share of the feed."""
     counts = decoded_both(spark, folder).groupBy("feed", "name").agg(
         F.count(F.lit(1)).alias("records"))
-    total = F.sum("records").over(Window.partitionBy("feed"))
-    return counts.withColumn("share", F.col("records") / total)
+    totals = counts.groupBy("feed").agg(F.sum("records").alias("_total"))  # one row for each feed
+    return counts.join(F.broadcast(totals), "feed") \
+        .select("feed", "name", "records", (F.col("records") / F.col("_total")).alias("share"))
 
 
 def canonical_name(name: str | None) -> str | None:
