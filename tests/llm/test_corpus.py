@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -229,6 +230,18 @@ def test_license_notices(spark):
     assert found == {(1, 1, 1, "MIT"), (2, 0, 2, "MIT")}
 
 
+def test_license_notices_in_comments_and_prose(spark):
+    wording = textwrap.fill(licenses.TEMPLATES[2][1], 70)
+    comment = "\n".join(f"# {line}".strip() for line in f"A small tool.\n\n{wording}\n\nNo warranty.".split("\n"))
+    docs = spark.createDataFrame([
+        (1, comment), (2, comment.replace("\n#\n", "\n")),
+        (3, "The tool was written by two friends and is released under the MIT License. It has no tests.")],
+        "doc_id long, text string")
+    found = {(r["doc_id"], r["line"], r["lines"], r["license"]) for r in licenses.scan(docs).collect()}
+    lines = wording.count("\n") + 1
+    assert found == {(1, 2, lines, "MIT"), (2, 1, lines, "MIT"), (3, 0, 1, "MIT")}
+
+
 def test_empty_tables(empty, spark, tmp_path):
     for found in (exact_dedup.mark_copies(empty), sharding.assign_shards(empty, 4), fingerprints.with_next(empty, {}),
                   packing.pack(empty, BYTE_LEVEL), bpe.encode_and_decode(empty, BYTE_LEVEL),

@@ -1,14 +1,16 @@
 """License notices in texts, by the Dice coefficient over word bigrams.
 
-Lines and paragraphs are compared with the templates below after both are
-reduced to lower-case words. A template whose number of bigrams is too far from
-that of the passage could not reach the threshold even if one held the other
-whole, so it is not compared at all.
+Lines, paragraphs and windows as long as a template are compared with the
+templates below after both are reduced to lower-case words. A passage can reach
+the threshold only if it holds a certain number of the template's bigrams, so
+only places with that many are compared.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -59,46 +61,85 @@ def dice(one: set, other: set) -> float:
     return 2 * len(one & other) / (len(one) + len(other)) if one or other else 0.0
 
 
-def passages(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """First line, number of lines and words of every line and of every paragraph of several lines."""
-    start, lines = 0, []
-    for number, line in enumerate((*text.split("\n"), "")):
-        found = words(line)
+def passages(lines: list[list[str]]) -> Iterator[tuple[int, int]]:
+    """First and last word of every line and of every paragraph; lines without words end a paragraph."""
+    at = start = 0
+    for found in (*lines, []):
         if found:
-            yield number, 1, found
-            lines.append(found)
-        elif not line.strip():
-            if len(lines) > 1:
-                yield start, number - start, [word for line in lines for word in line]
-            start, lines = number + 1, []
+            yield at, at + len(found) - 1
+        elif at > start:
+            yield start, at - 1
+        if not found:
+            start = at
+        at += len(found)
+
+
+class Scanner:
+    """Templates, and which of them each bigram belongs to."""
+
+    def __init__(self, templates: tuple[tuple[str, str], ...], threshold: float):
+        self.threshold = threshold
+        self.names = [name for name, _ in templates]
+        found = [words(wording) for _, wording in templates]
+        self.marks = [bigrams(f) for f in found]
+        self.lengths = [len(f) - 1 for f in found]
+        # No passage with fewer of a template's bigrams reaches the threshold.
+        self.least = [max(1, -int(-(threshold * len(mark) / (2 - threshold) - 1e-9) // 1)) for mark in self.marks]
+        self.owners = defaultdict(list)
+        for i, mark in enumerate(self.marks):
+            for pair in mark:
+                self.owners[pair].append(i)
+        self.known = set(self.owners)
+
+    def find(self, text: str) -> list[tuple[int, int, str, float]]:
+        """First line, number of lines, license and Dice coefficient of each notice."""
+        found = words(text)
+        shared = self.known.intersection(zip(found, found[1:], strict=False))
+        held = Counter(i for pair in shared for i in self.owners[pair])
+        likely = [i for i, count in held.items() if count >= self.least[i]]
+        if not likely:
+            return []
+        lines = [words(line) for line in text.split("\n")]
+        line_of = [number for number, line in enumerate(lines) for _ in line]
+        pairs = list(zip(found, found[1:], strict=False))
+        places = [(at, pair) for at, pair in enumerate(pairs) if pair in shared]
+        blocks = sorted(set(passages(lines)))
+        matches = []
+        for i in likely:
+            mark, least, length = self.marks[i], self.least[i], self.lengths[i]
+            hits = [at for at, pair in places if pair in mark]
+            spans = {(a, b) for a, b in blocks if bisect_left(hits, b) - bisect_left(hits, a) >= least}
+            for first, last in zip(hits, hits[least - 1:], strict=False):
+                spans.update((a, min(a + length, len(pairs))) for a in range(max(0, last - length + 1), first + 1))
+            for a, b in spans:
+                own = set(pairs[a:b])
+                score = dice(own, mark)
+                if score >= self.threshold:
+                    # How many more bigrams agree than differ, so that a whole header goes before its first words.
+                    agree = 3 * len(own & mark) - len(own) - len(mark)
+                    matches.append((-agree, -score, i, a, b))
+        taken, best = bytearray(len(found)), []
+        for _, score, i, a, b in sorted(matches):
+            if not any(taken[a:b + 1]):
+                taken[a:b + 1] = b"\1" * (b + 1 - a)
+                best.append((line_of[a], line_of[b] - line_of[a] + 1, self.names[i], -score))
+        return sorted(best)
 
 
 def scan(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
          threshold: float = THRESHOLD, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per passage that matches a template: ``doc_id, line, lines, license, dice``.
 
-    ``line`` counts from 0, and only the best template of a passage is named, on
-    a tie the first in the list. Null, empty and unlicensed texts give no row;
-    repeated rows give their rows each. Other columns are ignored.
+    ``line`` counts from 0. Of passages that overlap only the best is named, on a
+    tie by the first template in the list. Null, empty and unlicensed texts give
+    no row; repeated rows give their rows each. Other columns are ignored.
     """
-    marks = [(name, bigrams(words(wording))) for name, wording in templates]
+    scanner = Scanner(templates, threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A passage may repeat a bigram, so its words bound the number of bigrams only from above.
-        least = min(len(mark) for _, mark in marks) * threshold / (2 - threshold)
-        most = max(len(mark) for _, mark in marks) * (2 - threshold) / threshold
         for batch in batches:
-            found = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                for line, lines, passage in passages(text.as_py()):
-                    if len(passage) <= least or len(set(passage)) > most + 1:
-                        continue
-                    own = bigrams(passage)
-                    scores = [(dice(own, mark), -i) for i, (_, mark) in enumerate(marks)
-                              if 2 * min(len(own), len(mark)) >= threshold * (len(own) + len(mark))]
-                    if scores and max(scores)[0] >= threshold:
-                        score, i = max(scores)
-                        found.append((doc.as_py(), line, lines, marks[-i][0], score))
+            found = [(doc.as_py(), *notice) for doc, text in zip(batch["doc_id"], batch["text"], strict=True)
+                     for notice in scanner.find(text.as_py())]
             columns = zip(*found, strict=True) if found else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (
