@@ -242,6 +242,23 @@ def test_license_notices_in_comments_and_prose(spark):
     assert found == {(1, 2, lines, "MIT"), (2, 1, lines, "MIT"), (3, 0, 1, "MIT")}
 
 
+def test_licenses_and_their_versions(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation; either version {} of the License, or (at your "
+           "option) any later version.")
+    cases = [
+        (gnu.format("program", "General", 3), ["GPL-3.0"]), (gnu.format("program", "General", 2), ["GPL-2.0"]),
+        (gnu.format("library", "Lesser General", 2.1), ["LGPL-2.1"]), (gnu.format("program", "General", 9), []),
+        (gnu.format("program", "Affero General", 3), ["AGPL-3.0"]), ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("Licensed under CC BY 3.0.", ["CC-BY-3.0"]),
+        ("Distributed under the Mozilla Public License 2.0.", ["MPL-2.0"]),
+        ("Licensed under the GNU General Public License.", ["GPL"]), ("Licensed under GPLv2", ["GPL-2.0"]),
+        ("Licensed under the Apache License, Version 1.1.", [])]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = sorted((r["doc_id"], r["license"]) for r in licenses.scan(docs).collect())
+    assert found == [(i, name) for i, (_, names) in enumerate(cases) for name in names]
+
+
 def test_empty_tables(empty, spark, tmp_path):
     for found in (exact_dedup.mark_copies(empty), sharding.assign_shards(empty, 4), fingerprints.with_next(empty, {}),
                   packing.pack(empty, BYTE_LEVEL), bpe.encode_and_decode(empty, BYTE_LEVEL),

@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,39 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.texts import whole
 
-# SPDX identifier and wording: short notices, and the paragraph that marks each license's full text.
+# SPDX identifier, or the family where the wording leaves the version open, and names in use.
+NAMES = (
+    ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    ("GPL-3.0", "GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL v3", "GPL v3",
+     "GPLv3"),
+    ("GPL-2.0", "GNU General Public License, version 2", "GNU General Public License v2", "GNU GPL v2", "GPL v2",
+     "GPLv2"),
+    ("GPL", "GNU General Public License"),
+    ("LGPL-3.0", "GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL v3", "LGPLv3"),
+    ("LGPL-2.1", "GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPL v2.1", "LGPLv2.1"),
+    ("LGPL-2.0", "GNU Library General Public License, version 2", "GNU Lesser General Public License, version 2"),
+    ("LGPL", "GNU Lesser General Public License"),
+    ("AGPL-3.0", "GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPL v3", "AGPLv3"),
+    ("AGPL", "GNU Affero General Public License"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    ("MPL-1.1", "Mozilla Public License, version 1.1", "Mozilla Public License 1.1", "MPL 1.1"),
+    ("EPL-2.0", "Eclipse Public License, version 2.0", "Eclipse Public License 2.0"),
+    ("EPL-1.0", "Eclipse Public License, version 1.0", "Eclipse Public License 1.0"),
+    ("BSD", "BSD License"),
+    ("BSD-3-Clause", "BSD 3-Clause License", "3-Clause BSD License"),
+    ("BSD-2-Clause", "BSD 2-Clause License", "2-Clause BSD License"),
+    ("ISC", "ISC License"),
+    ("BSL-1.0", "Boost Software License, version 1.0", "Boost Software License 1.0"),
+)
+CC_TERMS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+            "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+GNU_HEADERS = (("GPL-2.0", "program", "General", "2"), ("LGPL-3.0", "library", "Lesser General", "3"),
+               ("LGPL-2.1", "library", "Lesser General", "2.1"),
+               ("LGPL-2.0", "library", "Library General", "2"), ("AGPL-3.0", "program", "Affero General", "3"))
+
+# Identifier and wording: short notices, file headers, and the paragraph that marks each license's full text.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
@@ -41,16 +74,35 @@ TEMPLATES = (
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
             "fee is hereby granted, provided that the above copyright notice and this permission notice "
             "appear in all copies."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-                     "International License."),
+    *((names[0], f"{verb} under {the}{name}") for names in NAMES for name in names[1:]
+      for verb, the in product(("Released", "Licensed", "Distributed", "Available"), ("the ", ""))
+      if the or re.search(r"\d", name)),
+    *((names[0], f"This {work} is licensed under the {names[1]}.") for names in NAMES for work in ("work", "project")),
+    *((f"CC-{code}-{version}", wording) for (code, terms), version in product(
+        CC_TERMS.items(), ("4.0", "3.0", "2.5", "2.0")) for wording in (
+            f"Licensed under CC {code} {version}.",
+            f"This work is licensed under a Creative Commons {terms} {version} "
+            f"{'International' if version == '4.0' else 'Unported' if version == '3.0' else 'Generic'} License.")),
+    *((name, f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             f"{family} Public License as published by the Free Software Foundation, either version {version} of the "
+             "License, or (at your option) any later version.") for name, kind, family, version in GNU_HEADERS),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License version 2 as published by the Free Software Foundation."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+                "the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); "
+                "you may not use this file except in compliance with the License. You may obtain a copy of the "
+                "License at http://www.mozilla.org/MPL/"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
+                "Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 THRESHOLD = 0.8
 
 
 def words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
+    """Lower-case words and numbers; ``2.0`` is one number, and the same as ``2``."""
+    return re.findall(r"[^\W\d_]+|\d+(?:\.\d+)*", re.sub(r"(?:\.0)+\b(?!\.\d)", "", text.lower()))
 
 
 def bigrams(found: list[str]) -> set[tuple[str, str]]:
@@ -83,6 +135,8 @@ class Scanner:
         found = [words(wording) for _, wording in templates]
         self.marks = [bigrams(f) for f in found]
         self.lengths = [len(f) - 1 for f in found]
+        # A license is named only where the numbers in its wording, such as the version, are there too.
+        self.numbers = [{word for word in f if word[0].isdigit()} for f in found]
         # No passage with fewer of a template's bigrams reaches the threshold.
         self.least = [max(1, -int(-(threshold * len(mark) / (2 - threshold) - 1e-9) // 1)) for mark in self.marks]
         self.owners = defaultdict(list)
@@ -114,7 +168,7 @@ class Scanner:
             for a, b in spans:
                 own = set(pairs[a:b])
                 score = dice(own, mark)
-                if score >= self.threshold:
+                if score >= self.threshold and self.numbers[i].issubset(found[a:b + 1]):
                     # How many more bigrams agree than differ, so that a whole header goes before its first words.
                     agree = 3 * len(own & mark) - len(own) - len(mark)
                     matches.append((-agree, -score, i, a, b))
