@@ -19,7 +19,10 @@ from tickweave.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents in no language: those without text or without a letter."""
     prepare(spark)
-    unknown = language.identify(docs, language.train(docs)).where(F.col("lang_pred") == language.UNKNOWN)
+    network = language.train(docs)
+    if network is None:  # nothing to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    unknown = language.identify(docs, network).where(F.col("lang_pred") == language.UNKNOWN)
     return docs.join(unknown.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickweave.llm import (bpe, exact_dedup, fingerprints, language, licenses, line_dedup, packing,
                            sharding, simhash, token_files)
 from tickweave.llm.components import components
@@ -275,3 +276,9 @@ def test_odd_rows_do_not_crash(docs, rows, spark, tmp_path):
     files = token_files.write(docs, WORD_ENDS, str(tmp_path), 2)
     found = token_files.read(spark, str(tmp_path), files).collect()
     assert len(found) == len(rows) and min(r["start"] for r in found) == 0
+
+
+def test_pipeline_keeps_unlabelled_texts(spark):
+    docs = spark.createDataFrame([(1, "Some words.", None), (2, "12 34", None), (3, None, None), (4, "Été", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
