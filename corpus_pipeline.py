@@ -17,27 +17,36 @@ from tickweave.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents in no language: those without text or without a letter."""
+    """Leave out documents in no language: those without text or without a letter.
+
+    Adds ``row_id``, by which later stages tell rows apart whose ``doc_id`` is null
+    or repeated. It rises with ``doc_id``; rows without one come last.
+    """
     prepare(spark)
     network = language.train(docs)
+    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
+    rows = docs.repartitionByRange(*order).sortWithinPartitions(*order).select(F.struct("*").alias("row"), "text")
     if network is None:  # nothing to learn from
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    unknown = language.identify(docs, network).where(F.col("lang_pred") == language.UNKNOWN)
-    return docs.join(unknown.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+        rows = rows.where(F.col("text").rlike(r"\p{L}"))
+    else:
+        rows = language.identify(rows, network, doc_id="row").where(F.col("lang_pred") != language.UNKNOWN) \
+            .withColumnRenamed("doc_id", "row")
+    return rows.select("row.*", F.monotonically_increasing_id().alias("row_id"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out lines that repeat earlier ones, and documents of which none is left."""
     prepare(spark)
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")) \
-        .select(docs.columns)
+    return line_dedup.drop_repeated_lines(docs, doc_id="row_id") \
+        .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group with nearly the same wording."""
     prepare(spark)
-    copies = simhash.near_duplicates(docs, shingle_words=3, distance=3).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = simhash.near_duplicates(docs, shingle_words=3, distance=3, doc_id="row_id") \
+        .where("doc_id != component_id").select(F.col("doc_id").alias("row_id"))
+    return docs.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -282,3 +282,22 @@ def test_pipeline_keeps_unlabelled_texts(spark):
     docs = spark.createDataFrame([(1, "Some words.", None), (2, "12 34", None), (3, None, None), (4, "Été", None)],
                                  "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 4}
+
+
+def test_pipeline_tells_rows_with_the_same_identifier_apart(spark, tmp_path):
+    rng = random.Random(3)
+    line = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(40))
+    common, own, copied = line(), [line() for _ in range(8)], line()
+    rows = [(1, f"{common}\n{own[0]}", "en", 0)]
+    for i, doc_id in enumerate((None, None, None, 7, 7), 1):
+        rows.append((doc_id, f"{common}\n{own[i]}" if i % 2 else f"{own[i]}\n{common}", "en", 0))
+    rows += [(None, copied, "en", 0), (None, copied.replace(" ", "\n", 20), "en", 0), (None, "12 34", "en", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    found = sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect())
+    copies = [text for _, text in found if text.split() == copied.split()]
+    assert len(copies) == 1
+    assert [f for f in found if f[1] not in copies] == sorted(
+        [(1, f"{common}\n{own[0]}"), *((doc_id or 0, own[i]) for i, doc_id in enumerate((None, None, None, 7, 7), 1))])

@@ -328,7 +328,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, doc_id:
     """``docs`` without the lines that repeat earlier ones.
 
     A row of which no line with a word is left goes altogether; rows that had
-    none, null texts too, stay as they are.
+    none, null texts too, stay as they are. ``doc_id`` must differ in all rows,
+    since lines are removed by it and their number.
     """
     gone = repeated_lines(docs, similarity, doc_id, text).groupBy(F.col("doc_id").alias("_gone_from")) \
         .agg(F.collect_set("line").alias("_gone"))
