@@ -10,6 +10,7 @@ from tickweave.operators import cogroup as CG
 from tickweave.operators import joins as JN
 from tickweave.plans import minute_join as M
 from tickweave.plans import outputs as O
+from tickweave.sinks import delivery as DL
 from tickweave.sinks import text as T
 
 
@@ -43,6 +44,27 @@ def test_delivery_reaches_every_row(spark, small):
     assert set(delivered) == set(want)
 
 
+def test_delivery_to_a_store_that_is_not_mounted(spark, small, tmp_path, monkeypatch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./out", f"file://{tmp_path}")
+    monkeypatch.setattr(O, "work_dir", lambda spark, job: f"viewfs://store/out/{job}")
+    assert O.minute_join_delivery(spark, small).count() == M.minute_price_tx_join(spark, small).count()
+
+
+def test_deliver_through_a_sender(spark, tmp_path):
+    rows = spark.createDataFrame([(f"S{i}", "x", "t", 1.0, "S", "y", 2.0) for i in range(7)], ", ".join(
+        f"{c} {'double' if c in ('price', 'double_price') else 'string'}" for c in JN.OUTPUT_COLUMNS)).coalesce(1)
+    folder = str(tmp_path)
+
+    def make_sender():
+        def send(lines):
+            with open(f"{folder}/{lines[0][14:18]}", "w") as out:
+                out.write("\n".join(lines))
+        return send
+
+    DL.deliver(rows, make_sender, batch=3)
+    assert sorted(len(f.read_text().split("\n")) for f in tmp_path.iterdir()) == [1, 3, 3]
+
+
 def test_cogroup_bags_and_apply(spark, odd):
     bags = O.window_cogroup_bags(spark, odd)
     sizes = {(r["name"], r["window_start"]): (len(r["prices"]), len(r["txs"]))

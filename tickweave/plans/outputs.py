@@ -3,15 +3,12 @@ the windowed cogroup with user functions."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.operators import cogroup as CG
 from tickweave.operators import joins as JN
 from tickweave.plans import minute_join as M
 from tickweave.session import work_dir
-from tickweave.sinks import delivery as DL
 from tickweave.sinks import text as T
 
 
@@ -39,11 +36,11 @@ def minute_join_hourly_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minute_join_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The joined rows sent to a delivery stream, here a shared drop folder; read back."""
+    """The joined rows delivered as text lines to a shared folder in any store, read back."""
     rows = M.minute_price_tx_join(spark, folder)
     target = work_dir(spark, "minute_join_delivery")
-    DL.deliver(rows, partial(DL.FolderSender, target.removeprefix("file:")))
-    return DL.read_delivered(spark, target)
+    rows.select(T.render(rows).alias("value")).write.text(target)
+    return spark.read.text(target)
 
 
 def window_cogroup_bags(spark: SparkSession, folder: str) -> DataFrame:
