@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.llm import (
+    alignment,
     bpe,
     exact_dedup,
     fingerprints,
+    hard_negatives,
     language,
     licenses,
     line_dedup,
+    ngram_join,
     packing,
     sharding,
     simhash,
@@ -113,3 +116,25 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that repeat, exactly or nearly, an earlier line of the corpus."""
     return line_dedup.repeated_lines(_documents(spark, folder))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in each document."""
+    return alignment.align(_documents(spark, folder), _vocabulary("byte_bpe_50k.json"),
+                           _vocabulary("piece_bpe_32k.model"), digest=True) \
+        .withColumnRenamed("groups", "groups_sha256")
+
+
+def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their runs of four words."""
+    return ngram_join.near_duplicates(_documents(spark, folder), words=4, similarity=85)
+
+
+def hard_negative_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with one label in seven made noisy."""
+    x = F.col("embedding")
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    items = read_table(spark, folder, "embeddings").where(finite).select(
+        "vec_id", F.transform(x, lambda v: F.floor(256 * v.cast("double"))).alias("vector"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"))
+    return hard_negatives.mine(items, F.col("vec_id") % 100 == 0)
