@@ -301,3 +301,14 @@ def test_pipeline_tells_rows_with_the_same_identifier_apart(spark, tmp_path):
     assert len(copies) == 1
     assert [f for f in found if f[1] not in copies] == sorted(
         [(1, f"{common}\n{own[0]}"), *((doc_id or 0, own[i]) for i, doc_id in enumerate((None, None, None, 7, 7), 1))])
+
+
+def test_pipeline_keeps_columns_with_clashing_names(spark, tmp_path):
+    rows = [(1, "Some words here\nand more of them", "en", 10, 5, "x"), (2, "Some words here\nother lines below", "en", 11, 6, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, row_id long, _gone int, `row_id_` string")
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    assert {tuple(r[c] for c in columns if c != "text") for r in docs.collect()} == {(1, "en", 10, 5, "x"), (2, "en", 11, 6, "y")}
+    assert {r.text for r in docs.collect()} == {rows[0][1], "other lines below"}

@@ -20,7 +20,7 @@ from tickweave.llm.texts import whole
 from tickweave.operators.small import join_lookup
 
 SIMILARITY = 0.8
-RARITY_BITS = 20
+RARITY_BITS = 18
 FILTER_BITS = 24
 CHUNK_BYTES = 1 << 17  # so that a chunk's arrays stay in the processor's cache
 PENDING_PAIRS = 1 << 20
@@ -331,11 +331,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, doc_id:
     none, null texts too, stay as they are. ``doc_id`` must differ in all rows,
     since lines are removed by it and their number.
     """
-    gone = repeated_lines(docs, similarity, doc_id, text).groupBy(F.col("doc_id").alias("_gone_from")) \
-        .agg(F.collect_set("line").alias("_gone"))
-    lines = F.split(text, "\n")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    return docs.join(gone, F.col(doc_id).cast("long").eqNullSafe(F.col("_gone_from")), "left") \
-        .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept)) \
-        .where(F.col("_gone").isNull() | F.col(text).rlike(r"[^ \t\n\x0B\f\r]")) \
-        .drop("_gone", "_gone_from")
+    gone = repeated_lines(docs, similarity, doc_id, text).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    # Lines that go are found as the difference of two lists of numbers, which takes no longer for each if they are many.
+    lines = F.split("body", "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+    kept = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).cast("long").alias("key"), F.col(text).alias("body"))
+    return rows.join(gone, F.col("key").eqNullSafe(F.col("doc_id")), "left").withColumn("lines", lines) \
+        .withColumn("body", F.when(F.col("gone").isNull(), F.col("body")).otherwise(kept)) \
+        .where(F.col("gone").isNull() | F.col("body").rlike(r"[^ \t\n\x0B\f\r]")) \
+        .select(*(F.col("body").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
