@@ -28,8 +28,8 @@ from tickweave.session import work_dir
 
 SPACE = "▁"  # how pieces write a space
 WORDS_AT_ONCE = 10_000
-TEXT_BYTES = 1 << 22  # aligned at once; more reuses more words, and needs more memory
-CHUNK_BYTES = 1 << 24  # of text whose pairs are looked up together
+TEXT_BYTES = 1 << 21  # aligned at once; more reuses more words, and needs more memory
+CHUNK_BYTES = 1 << 23  # of text whose pairs are looked up together
 WIDE = 1 << 16  # links of a group from which equal tokens are counted, not listed
 
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, chunk long, "

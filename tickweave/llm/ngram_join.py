@@ -27,7 +27,7 @@ from tickweave.llm.texts import whole
 from tickweave.operators.small import join_lookup
 from tickweave.session import work_dir
 
-RARITY_BITS = 20
+RARITY_BITS = 18
 FRAGMENTS = 8
 NEIGHBOURS = 8
 BLOCK_ROWS = 1024
@@ -186,9 +186,11 @@ def _fits(size: np.ndarray, turn: np.ndarray, at: np.ndarray, to: np.ndarray, si
     return np.minimum(size[at] - turn[at], size[to] - turn[to]) >= needed(size[at] + size[to], similarity)
 
 
-def _meetings(classes: DataFrame, similarity: int) -> DataFrame:
-    """``ngram, node, size, turn, near`` for first n-grams that more than one set has.
+def _meetings(sets: DataFrame, similarity: int) -> DataFrame:
+    """``ngram, node, size, turn, near`` for first n-grams that another set of fitting size has too.
 
+    Rows are sorted by size, so where the next set and the one before are too
+    large or small, all are; the first and last row of a task are always kept.
     ``near`` are the next few sets with the n-gram that may be similar. Rows are
     dealt by size as well, so those of a frequent n-gram lie in several tasks.
     """
@@ -213,7 +215,7 @@ def _meetings(classes: DataFrame, similarity: int) -> DataFrame:
                 other.append(to[fits])
             one, other = np.concatenate(one), np.concatenate(other)
             order = np.argsort(one, kind="stable")
-            same = ngram[1:] == ngram[:-1]
+            same = (ngram[1:] == ngram[:-1]) & (100 * size[:-1] >= similarity * size[1:])
             shared = np.concatenate([[start], same]) | np.concatenate([same, [batch is None]])
             chosen = np.zeros(rows.shape[1], bool)
             chosen[first:end] = shared[first:end]
@@ -227,7 +229,7 @@ def _meetings(classes: DataFrame, similarity: int) -> DataFrame:
                 kept = rows
 
     order = ["ngram", "size", "node"]
-    return classes.select("node", "size", F.posexplode("prefix").alias("turn", "ngram")) \
+    return sets.select("node", "size", F.posexplode("prefix").alias("turn", "ngram")) \
         .select("ngram", "size", "node", F.col("turn").cast("long")) \
         .repartitionByRange(*order).sortWithinPartitions(*order) \
         .mapInArrow(run, "ngram long, node long, size long, turn long, near array<long>")
@@ -300,11 +302,13 @@ def similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
         .join(marks.toDF("other", "other_size", "other_mark"), "other") \
         .select("one", "other", (F.col("size") + F.col("other_size")).alias("both"), "mark", "other_mark") \
         .mapInArrow(run, "one long, other long, both long")
+    likely = likely.checkpoint()
     parts = sets.select("node", F.posexplode("parts").alias("fragment", "ngrams")).where(F.size("ngrams") > 0)
-    shared = F.size(F.array_intersect("ngrams", "other_ngrams"))
-    return likely.join(parts.toDF("one", "fragment", "ngrams"), "one") \
-        .join(parts.toDF("other", "fragment", "other_ngrams"), ["other", "fragment"]) \
-        .groupBy("one", "other", "both").agg(F.sum(shared).alias("shared")) \
+    ones = join_lookup(parts.toDF("one", "fragment", "ngrams"), likely, ["one"], "inner")
+    others = join_lookup(parts.toDF("other", "fragment", "other_ngrams"), likely.select("other").distinct(), ["other"],
+                         "left_semi")
+    return ones.join(others, ["other", "fragment"]) \
+        .groupBy("one", "other", "both").agg(F.sum(F.size(F.array_intersect("ngrams", "other_ngrams"))).alias("shared")) \
         .where((100 + similarity) * F.col("shared") >= similarity * F.col("both")).select("one", "other")
 
 
@@ -326,18 +330,22 @@ def near_duplicates(docs: DataFrame, words: int = 4, similarity: int = 85, doc_i
     ranks = ngram_ranks(bodies, words)
     _sets(bodies, words, ranks, similarity).write.parquet(f"{written}/sets")
     rows = spark.read.schema(SETS).parquet(f"{written}/sets")
-    # Texts with equal sets are one node from here on.
+    # Texts with equal sets are one node from here on, named by the first of their rows.
     classes = rows.where("size > 0").groupBy("one", "two").agg(
-        F.min(F.struct("row", "size", "doc_id", "prefix")).alias("first"), F.min("doc_id").alias("lowest")) \
-        .select("one", "two", F.col("first.row").alias("node"), "first.size", "first.doc_id", "first.prefix", "lowest") \
-        .checkpoint()
-    meetings = _meetings(classes, similarity).checkpoint()
-    wanted = join_lookup(classes.drop("prefix", "lowest"), meetings.select("node").distinct(), ["node"], "left_semi")
+        F.min("row").alias("node"), F.min("doc_id").alias("lowest")).checkpoint()
+    nodes = join_lookup(rows.withColumnRenamed("row", "node"), classes.select("node"), ["node"], "left_semi")
+    meetings = _meetings(nodes, similarity).checkpoint()
+    wanted = join_lookup(nodes.drop("prefix"), meetings.select("node").distinct(), ["node"], "left_semi").checkpoint()
     place = F.coalesce("doc_id", F.lit(-1 << 63)).alias("place")
     texts = join_lookup(bodies.select("*", place), wanted.select(place).distinct(), ["place"], "left_semi")
-    _parts(texts.drop("place"), words, ranks).join(wanted.drop("doc_id"), ["one", "two"]) \
-        .dropDuplicates(["node"]).select("node", "size", "mark", "parts").write.parquet(f"{written}/parts")
+    join_lookup(_parts(texts.drop("place"), words, ranks), wanted.drop("doc_id"), ["one", "two"], "inner") \
+        .select("node", "size", "mark", "parts", F.monotonically_increasing_id().alias("copy")) \
+        .write.parquet(f"{written}/parts")
     sets = spark.read.parquet(f"{written}/parts")
+    # Rows with the same identifier and text have written their set more than once.
+    copies = sets.groupBy("node").agg(F.min("copy").alias("kept"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    extra = sets.select("node", "copy").join(copies, "node").where("copy > kept").select("node", "copy").checkpoint()
+    sets = join_lookup(sets, extra, ["node", "copy"], "left_anti")
 
     near = F.explode("near").alias("near")
     first = meetings.select("node", near).select(
