@@ -7,6 +7,7 @@ before the next one starts, so a lost executor repeats part of one stage only.
 from __future__ import annotations
 
 import os
+from itertools import accumulate, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,17 @@ from tickweave.session import prepare, work_dir
 from tickweave.sources.tables import read_table
 
 
+def _row_id(docs: DataFrame) -> str:
+    """The column by which the stages tell rows apart: the last of those named ``row_id`` and underscores."""
+    return [c for c in docs.columns if c.lower().rstrip("_") == "row_id"][-1]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents in no language: those without text or without a letter.
 
     Adds ``row_id``, by which later stages tell rows apart whose ``doc_id`` is null
-    or repeated. It rises with ``doc_id``; rows without one come last.
+    or repeated. It rises with ``doc_id``; rows without one come last. Where the
+    input has a column of that name, the new one gets underscores.
     """
     prepare(spark)
     network = language.train(docs)
@@ -31,22 +38,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     else:
         rows = language.identify(rows, network, doc_id="row").where(F.col("lang_pred") != language.UNKNOWN) \
             .withColumnRenamed("doc_id", "row")
-    return rows.select("row.*", F.monotonically_increasing_id().alias("row_id"))
+    taken = {c.lower() for c in docs.columns}
+    name = next(name for name in accumulate(repeat("_"), initial="row_id") if name not in taken)
+    return rows.select("row.*", F.monotonically_increasing_id().alias(name))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out lines that repeat earlier ones, and documents of which none is left."""
     prepare(spark)
-    return line_dedup.drop_repeated_lines(docs, doc_id="row_id") \
+    return line_dedup.drop_repeated_lines(docs, doc_id=_row_id(docs)) \
         .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group with nearly the same wording."""
     prepare(spark)
-    copies = simhash.near_duplicates(docs, shingle_words=3, distance=3, doc_id="row_id") \
-        .where("doc_id != component_id").select(F.col("doc_id").alias("row_id"))
-    return docs.join(copies, "row_id", "left_anti").select(docs.columns)
+    copies = simhash.near_duplicates(docs, shingle_words=3, distance=3, doc_id=_row_id(docs)) \
+        .where("doc_id != component_id").select(F.col("doc_id").alias(_row_id(docs)))
+    return docs.join(copies, _row_id(docs), "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
