@@ -78,18 +78,42 @@ def test_cogroup_bags_and_apply(spark, odd):
     assert empty.count() == 0 and empty.filter(F.lit(True)).columns == empty.columns
 
 
-def test_stream_sources_and_text_sink(spark, small, tmp_path):
-    from tickweave.sources import streams
-    from tickweave.sources.tables import read_feed
-    feed_dir = str(tmp_path / "feed")
-    read_feed(spark, small, "price").write.parquet(feed_dir)
-    stream = streams.read_feed_files(spark, feed_dir, files_per_batch=1)
-    rows = stream.select(F.lit("2024-01-01--00").alias("bucket"), F.col("value"))
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    T.write_lines_stream(rows, out, ck).awaitTermination()
-    # A second run from the same checkpoint finds nothing new and writes nothing.
-    T.write_lines_stream(rows, out, ck).awaitTermination()
-    written = spark.read.text(out)
-    # A payload holding line breaks spans several physical lines.
-    values = [r["value"] for r in read_feed(spark, small, "price").collect()]
-    assert written.count() == sum(v.count("\n") + 1 for v in values)
+def test_cogroup_of_far_event_times(spark):
+    # A made-up record whose minute lies beyond the timestamps of pandas.
+    prices = spark.sql("SELECT '2300-01-01 00:00:05' event_time, 'AAA' name, 1.5D price, "
+                       "timestamp'2300-01-01 00:00:05' event_ts")
+    txs = prices.select("event_time", "name", F.lit("t").alias("tx_name"), "event_ts").limit(0)
+    found = CG.cogroup_apply(CG.window_bags(prices, txs), CG.first_join_rows, CG.FIRST_JOIN_SCHEMA).collect()
+    assert [tuple(r) for r in found] == [("AAA", "2300-01-01 00:00:05", *["Not Found", 1.5], *["Not Found"] * 2)]
+
+
+ROW_SCHEMA = ", ".join(f"{c} {'double' if c in ('price', 'double_price') else 'string'}" for c in JN.OUTPUT_COLUMNS)
+
+
+def test_reruns_replace_the_hours_they_write(spark, tmp_path):
+    rows = spark.createDataFrame([("AAA", "x", "t", 1.0, "AAA", "y", 2.0)] * 2, ROW_SCHEMA)
+    lines = rows.select(T.render(rows).alias("value"))
+    for hour, replace in (("2026-01-01--00", True), ("2026-01-01--01", True), ("2026-01-01--01", True), ("2026-01-01--01", False)):
+        T.write_lines(lines.withColumn("bucket", F.lit(hour)), str(tmp_path), replace)
+    assert Counter(r["bucket"] for r in T.read_lines(spark, str(tmp_path)).collect()) == {
+        "2026-01-01--00": 2, "2026-01-01--01": 4}
+
+
+def test_lines_read_back(spark, tmp_path):
+    good = [("AAA", "x", "Not Found", 1.0e7, "Not Found", "Not Found", 5.0e-4), (" (b)\r", "", "t)", -0.0, "é", "y", float("inf"))]
+    bad = [("A,A", "x", "t", 1.0, "AAA", "y", 2.0), ("A\nB", "x", "t", 1.0, "A\nB", "y", 2.0)]
+    rows = spark.createDataFrame([*good, good[0], *bad], ROW_SCHEMA)
+    T.write_lines(rows.select(F.lit("h").alias("bucket"), T.render(rows).alias("value")), str(tmp_path))
+    lines = T.read_lines(spark, str(tmp_path)).select("value").union(
+        spark.createDataFrame([("StockEventPre(a,b,c,1,d,e,2.0)",), ("StockEventPre(a,b,c,1.0,d,e,2.0",), ("",)], "value string"))
+    readable, unreadable = T.read_rows(lines)
+    assert Counter(tuple(r) for r in readable.collect()) == Counter([*good, good[0]])
+    assert Counter(r["value"] for r in unreadable.collect()) == Counter([
+        "StockEventPre(A,A,x,t,1.0,AAA,y,2.0)", "StockEventPre(A", "B,x,t,1.0,A", "B,y,2.0)",
+        "StockEventPre(a,b,c,1,d,e,2.0)", "StockEventPre(a,b,c,1.0,d,e,2.0", ""])
+
+
+def test_stored_lines_give_the_joined_rows(spark, small):
+    want = Counter(tuple(r) for r in M.minute_price_tx_join(spark, small).collect()
+                   if not any("," in v or "\n" in v for v in r if isinstance(v, str)))
+    assert Counter(tuple(r) for r in O.stored_lines_to_table(spark, small).collect()) == want

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import timezone
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tickweave.operators import arrival as A
 from tickweave.operators import decode as D
+from tests import brute
 from tickweave.plans import minute_join as M
+from tickweave.plans import repair
+from tickweave.sinks import delivery as DL
+from tickweave.sinks import text as T
+from tickweave.sources import landing
 from tickweave.sources.tables import read_feed
-from tickweave.streaming import ingest
+from tickweave.streaming import ingest, symbol_board
 from tickweave.streaming import minute_join_stream as MS
+from tickweave.streaming.state import SeenRecords, StepTables, step_of
 
 
 def _count(df) -> Counter:
@@ -26,17 +35,89 @@ def test_stream_equals_batch_definition(spark, small):
 
 def test_restarts_change_nothing(spark, odd):
     want = _count(A.stream_result(spark, odd))
-    engine = MS.run_stored(spark, odd, chunks=4, stops=(1, 2, 3))
+    engine = MS.run_stored(spark, odd, chunks=4)
     assert _count(engine.output()) == want
 
 
-def test_replayed_batch_is_not_written_twice(spark, small):
-    engine = MS.run_stored(spark, small, chunks=2)
-    first = _count(engine.output())
-    # Replaying a batch (as after a failure before its commit) rewrites its own part.
-    replay = engine.spark.read.parquet(f"{engine.folder}/open/batch=0")
-    engine.process(replay.drop("window_end"), 0)
-    assert _count(engine.output()) == first
+def test_repeated_batch_changes_nothing(spark, small, tmp_path):
+    """A batch that fails in a sink is read again after the restart, and nothing is lost or written twice."""
+    feeds = landing.FeedLanding(spark, small, f"{tmp_path}/landing", 3)
+    text, received, calls = f"{tmp_path}/text", f"{tmp_path}/received", []
+
+    def receive(lines):
+        lines.write.mode("append").parquet(received)
+        calls.append(1)
+        if len(calls) == 2:
+            raise ConnectionError("made up for the test, after the lines were accepted")
+
+    for chunk in (0, 1, None, 2):
+        if chunk is not None:
+            feeds.land(chunk)
+        engine = MS.MinuteJoinStream(spark, f"{tmp_path}/state", sinks=(T.step_files(text), DL.step_delivery(receive, 1)))
+        streams = (MS.decoded_stream(feeds.stream(f), f) for f in ("price", "tx"))
+        try:
+            MS.start(engine, *streams, f"{tmp_path}/checkpoint").awaitTermination()
+        except StreamingQueryException:
+            assert len(calls) == 2
+    assert len(calls) == 4
+    engine.flush()
+    engine.flush()
+    want = A.stream_result(spark, small)
+    assert _count(engine.output()) == _count(want)
+    lines = Counter(r[0] for r in want.select(T.render(want)).collect())
+    assert Counter(r["value"] for r in T.read_lines(spark, text).collect()) == lines
+    accepted = Counter(r["value"] for r in spark.read.parquet(received).collect())
+    assert accepted.keys() == lines.keys() and all(accepted[line] >= n for line, n in lines.items())
+    assert accepted.total() > lines.total()
+    kept = [part.name for part in (tmp_path / "state" / "open").iterdir() if part.name.startswith("step=")]
+    assert len(kept) <= 4
+
+
+def test_delivery_of_the_running_job(spark, small):
+    rows = A.stream_result(spark, small)
+    want = Counter(r[0] for r in rows.select(T.render(rows)).collect())
+    found = MS.minute_join_delivery_stream(spark, small).collect()
+    assert {r.value: r.emitted for r in found} == want
+    assert all(r.delivered == r.emitted for r in found)
+
+
+def test_copies_are_told_by_the_position_of_their_shard(spark, tmp_path):
+    seen = SeenRecords(StepTables(spark, str(tmp_path)))
+    batches = [[("price", "a", 5), ("price", "a", 5), ("price", "b", 90)], [("price", "a", 5), ("price", "a", 7), ("tx", "a", 3)],
+               [("price", "b", 90), ("price", "b", 91), ("price", "a", 8)]]
+    found = []
+    for batch, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "feed string, shard string, seq long")
+        found.append(sorted(tuple(r) for r in seen.fresh(df, step_of(batch)).select("feed", "shard", "seq").collect()))
+        seen.save(df, step_of(batch))
+        seen.tables.complete(step_of(batch), (seen.TABLE,))
+    assert found == [[("price", "a", 5), ("price", "b", 90)], [("price", "a", 7), ("tx", "a", 3)],
+                     [("price", "a", 8), ("price", "b", 91)]]
+
+
+@pytest.mark.parametrize("chunks", [1, 3])
+def test_symbol_board(spark, odd, chunks):
+    board = defaultdict(lambda: ([], []))
+    for side, feed in enumerate(("price", "tx")):
+        for r in brute.decoded(odd, feed):
+            board[r["name"]][side].append((r["event_ts"], r["seq"], r["price" if feed == "price" else "tx_name"]))
+    want = set()
+    for name, (prices, txs) in board.items():
+        price, tx = (max(side, default=(None, None, None)) for side in (prices, txs))
+        want.add((name, price[2], price[0], max((p for *_, p in prices), default=None), len(prices), tx[2], tx[0], len(txs)))
+    rows = symbol_board.run_stored(spark, odd, chunks).read().collect()
+    utc = lambda ts: None if ts is None else ts.astimezone(timezone.utc)
+    assert len(rows) == len(want)
+    assert {(r[0], r[1], utc(r[2]), *r[3:6], utc(r[6]), r[7]) for r in rows} == want
+
+
+def test_late_hours_are_repaired(spark, small):
+    rows = repair.minute_join_late_repair(spark, small).collect()
+    full = M.minute_price_tx_join(spark, small)
+    assert Counter(tuple(r[1:-1]) for r in rows) == _count(full)
+    late = {r.event_ts.astimezone(timezone.utc).strftime("%Y-%m-%d--%H") for r in A.late_records(spark, small).collect()}
+    assert {r.bucket for r in rows if r.repaired} <= late
+    assert not late & {r.bucket for r in rows if not r.repaired}
 
 
 def test_first_join_stream(spark, small):
@@ -53,8 +134,12 @@ def test_stream_text_lines(spark, small):
     assert lines.filter(~F.col("bucket").rlike(r"^\d{4}-\d\d-\d\d--\d\d$")).count() == 0
 
 
+def test_transactions_ingested(spark, small):
+    assert _count(ingest.tx_ingest_stream(spark, small)) == _count(M.decode_tx_feed(spark, small))
+
+
 def test_ingest_exactly_once(spark, odd):
-    job = ingest.run_stored(spark, odd, "price", chunks=3, stops=(1, 2))
+    job = ingest.run_stored(spark, odd, "price", chunks=3)
     assert _count(job.typed()) == _count(M.decode_price_feed(spark, odd))
     want = _count(D.quarantine(read_feed(spark, odd, "price"), "price"))
     assert _count(job.quarantined()) == want

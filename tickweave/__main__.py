@@ -49,9 +49,10 @@ def run_table(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    from tickweave.sinks import text
     from tickweave.sources import streams
     from tickweave.streaming import minute_join_stream as MS
-    engine = MS.MinuteJoinStream(spark, f"{args.state}/windows")
+    engine = MS.MinuteJoinStream(spark, f"{args.state}/windows", sinks=(text.step_files(args.out),))
     prices = MS.decoded_stream(streams.read_feed_files(spark, args.price, files_per_batch=1),
                                "price")
     txs = MS.decoded_stream(streams.read_feed_files(spark, args.tx, files_per_batch=1), "tx")
@@ -60,7 +61,6 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
     if args.once:
         engine.flush()
-    engine.write_text(args.out)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -46,14 +46,16 @@ def window_bags(prices: DataFrame, txs: DataFrame, window_seconds: int = 60) ->
     return g.select("name", "window_start", end.alias("window_end"), "prices", "txs")
 
 
-GroupFunction = Callable[[str, object, list[dict], list[dict]], list[tuple]]
+GroupFunction = Callable[[str, int, list[dict], list[dict]], list[tuple]]
 
 
 def cogroup_apply(bags: DataFrame, fn: GroupFunction, schema: str) -> DataFrame:
     """Run ``fn(name, window_start, prices, txs)`` on every group; it returns rows.
 
     Runs in Arrow batches on the executors (``mapInPandas``); each bag is a
-    list of dicts. The rows returned must match ``schema``.
+    list of dicts, and ``window_start`` counts microseconds from 1970, since
+    timestamps of pandas and of Python end too early for some records. The rows
+    returned must match ``schema``.
     """
     columns = [f.strip().split(" ")[0] for f in schema.split(",")]
 
@@ -65,7 +67,8 @@ def cogroup_apply(bags: DataFrame, fn: GroupFunction, schema: str) -> DataFrame:
                 out.extend(fn(name, start, [dict(x) for x in ps], [dict(x) for x in ts]))
             yield pd.DataFrame.from_records(out, columns=columns)
 
-    return bags.mapInPandas(run, schema)
+    return bags.select("name", F.unix_micros("window_start").alias("window_start"), "prices", "txs") \
+        .mapInPandas(run, schema)
 
 
 def first_join_rows(name, _start, prices, txs) -> list[tuple]:

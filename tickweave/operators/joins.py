@@ -13,9 +13,9 @@ hash-partitioned sort-merge joins: each group meets in one partition and no
 pair outside a group is ever formed.
 
 Groups whose output would be very large are split: their prices are spread
-over ``price_parts`` and their transactions over ``tx_parts``, and each pair
-of parts is joined on its own, so a hot group's output is produced by several
-tasks.
+over ``price_parts``, their transactions over ``tx_parts`` and their doubled
+prices over ``double_parts``, and each combination of parts is joined on its own,
+so a hot group's output is produced by several tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tickweave.operators.small import BROADCAST_ROW_LIMIT
 
 NOT_FOUND = "Not Found"
 KEY = ["name", "window_start"]
-PARTS = ["price_part", "tx_part"]
+PARTS = ["price_part", "tx_part", "double_part"]
 JOINED_COLUMNS = ["name", "event_time", "tx_name", "price", "check_name",
                   "check_event_time"]
 OUTPUT_COLUMNS = JOINED_COLUMNS + ["double_price"]
@@ -152,31 +152,41 @@ def _decoded_once(df: DataFrame) -> DataFrame:
     return df.filter(F.col("reason") == "ok").drop("reason").checkpoint()
 
 
-def hot_groups(prices: DataFrame, txs: DataFrame, split_rows: int) -> DataFrame | None:
-    """Groups whose output exceeds ``split_rows``, with the parts to split them into.
+def split_plan(sizes: DataFrame, split_rows: int) -> DataFrame:
+    """The groups of ``group_sizes`` whose output exceeds ``split_rows``, with the parts of each side.
 
-    None when no group is that large. Rows without a symbol or minute belong to
-    no group.
+    A part gives about ``split_rows`` rows. Prices are split first, then
+    transactions, then doubled prices, each into no more parts than it has rows.
     """
     parts = F.ceil(F.col("out_rows") / split_rows)
-    hot = group_sizes(prices.select(*KEY).dropna(), txs.select(*KEY).dropna()).filter(F.col("out_rows") > split_rows) \
+    return sizes.filter(F.col("out_rows") > split_rows) \
         .withColumn("price_parts", F.least("n_prices", parts)) \
         .withColumn("tx_parts", F.greatest(F.lit(1), F.least("n_txs", F.ceil(parts / F.col("price_parts"))))) \
-        .select(*KEY, (F.col("n_txs") > 0).alias("has_txs"), "price_parts", "tx_parts").checkpoint()
+        .withColumn("double_parts", F.ceil(parts / (F.col("price_parts") * F.col("tx_parts"))))
+
+
+def hot_groups(prices: DataFrame, txs: DataFrame, split_rows: int) -> DataFrame | None:
+    """The ``split_plan`` of the groups of two inputs.
+
+    None when no group is that large. Rows without a symbol or minute belong to
+    no group.
+    """
+    hot = split_plan(group_sizes(prices.select(*KEY).dropna(), txs.select(*KEY).dropna()), split_rows) \
+        .select(*KEY, (F.col("n_txs") > 0).alias("has_txs"), *(f"{part}s" for part in PARTS)).checkpoint()
     found = hot.count()
     if not found:
         return None
     return F.broadcast(hot) if found <= BROADCAST_ROW_LIMIT else hot
 
 
-def _in_parts(df: DataFrame, hot: DataFrame, own: str | None, source: list[str]) -> DataFrame:
+def _in_parts(df: DataFrame, hot: DataFrame, own: str, source: list[str]) -> DataFrame:
     """Each row in one of its group's parts of kind ``own``, copied to all parts of other kinds."""
     df = df.join(hot, on=KEY, how="left").withColumn("has_txs", F.coalesce("has_txs", F.lit(False)))
     for part in PARTS:
         count = F.coalesce(f"{part}s", F.lit(1))
         df = df.withColumn(part, F.pmod(F.xxhash64(*source), count) if part == own
                            else F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
-    return df.drop("price_parts", "tx_parts", *([] if own == "price_part" else ["has_txs"]))
+    return df.drop(*(f"{part}s" for part in PARTS), *([] if own == "price_part" else ["has_txs"]))
 
 
 def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "seq",
@@ -221,7 +231,7 @@ def minute_join(prices: DataFrame, txs: DataFrame, *, dedup_key: str | None = "s
                            keep_groups=keep_groups)
         t_side = _distinct(_in_parts(t, hot, "tx_part", tx_source), dedup_key, salted=True,
                            keep_groups=keep_groups)
-        d_side = _distinct(_in_parts(p.drop(*carry), hot, None, []), dedup_key, salted=True,
+        d_side = _distinct(_in_parts(p.drop(*carry), hot, "double_part", price_source), dedup_key, salted=True,
                            keep_groups=keep_groups)
     first = price_tx_join(p_side.drop(*([dedup_key] if dedup_key else [])),
                           t_side.drop(*([dedup_key] if dedup_key else [])),

@@ -8,15 +8,19 @@ collected (except the small size probe of the hot-group split).
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.event_time import window_end, window_start
+from tickweave.operators import asof
 from tickweave.operators import decode as D
 from tickweave.operators import joins as JN
 from tickweave.sources.tables import read_feed
 
+SPLIT_THRESHOLDS = (1_000, 10_000, 100_000, 1_000_000)
+
 
 def utc_literal(moment: datetime) -> F.Column:
     """A timestamp literal for a naive (UTC) or aware datetime, independent of time zones."""
@@ -105,6 +109,15 @@ def unmatched_transactions(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("window_start").alias("minute_start"))
 
 
+def tx_last_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction with its symbol's last price at that time, however old."""
+    ticks, deals = (side(spark, folder, distinct=False).filter(F.col("reason") == "ok").drop("reason")
+                    for side in (prices, txs))
+    found = asof.last_before(deals, ticks.select("name", "event_ts", "seq", "price"), "name", "event_ts", "seq")
+    return found.select("seq", "name", "event_time", "tx_name", "event_ts", F.col("match.price").alias("price"),
+                        F.col("match.seq").alias("price_seq"), F.col("match.event_ts").alias("price_ts"))
+
+
 def chained_event_time(spark: SparkSession, folder: str,
                        split_rows: int | None = JN.DEFAULT_SPLIT_ROWS) -> DataFrame:
     """First-join rows carrying the price's event time and window.
@@ -125,6 +138,30 @@ def minute_group_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return JN.group_sizes(p, t)
 
 
+def auction_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Decoded prices and transactions of the auction feeds, one per seq."""
+    return (D.decode(read_feed(spark, folder, "auction_price"), "price"),
+            D.decode(read_feed(spark, folder, "auction_tx"), "tx"))
+
+
+def auction_minute_join(spark: SparkSession, folder: str, split_rows: int = 10_000) -> DataFrame:
+    """The whole job on the auction feeds, whose records crowd into single minutes, with hot auctions split."""
+    p, t = auction_sides(spark, folder)
+    return JN.minute_join(p, t, dedup_key=None, split_rows=split_rows)
+
+
+def hot_group_split_report(spark: SparkSession, folder: str,
+                           thresholds: tuple[int, ...] = SPLIT_THRESHOLDS) -> DataFrame:
+    """The auctions that the join would split at several thresholds, and into how many parts."""
+    p, t = (JN.with_window(side) for side in auction_sides(spark, folder))
+    sizes = JN.group_sizes(p, t).checkpoint()
+    plans = [JN.split_plan(sizes, threshold).select(
+        F.lit(threshold).cast("long").alias("threshold"), *JN.KEY, "n_prices", "n_txs", "out_rows",
+        (F.col("price_parts") * F.col("tx_parts") * F.col("double_parts")).alias("parts"))
+        for threshold in thresholds]
+    return reduce(DataFrame.unionByName, plans)
+
+
 def minute_max_price(spark: SparkSession, folder: str) -> DataFrame:
     """Highest price per symbol and minute, with the count and the latest tick's text."""
     p = JN.with_window(prices(spark, folder))

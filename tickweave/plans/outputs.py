@@ -12,27 +12,45 @@ from tickweave.session import work_dir
 from tickweave.sinks import text as T
 
 
+def _written(rows: DataFrame, job: str, replace: bool = False) -> tuple[DataFrame, str]:
+    """Joined rows with their ``bucket`` as lines, and the folder of text files that holds them.
+
+    The lines are stored as a table first: text with a line feed cannot be told
+    from two lines once it is in a text file.
+    """
+    target = work_dir(rows.sparkSession, job)
+    rows.select("bucket", T.render(rows).alias("value")).write.parquet(f"{target}/lines")
+    lines = rows.sparkSession.read.parquet(f"{target}/lines")
+    T.write_lines(lines, f"{target}/text", replace)
+    return lines, f"{target}/text"
+
+
 def minute_join_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The joined rows written as text lines in folders by hour of writing, read back."""
-    rows = M.minute_price_tx_join(spark, folder)
-    lines = T.with_writing_hour_bucket(rows).withColumn("value", T.render(rows))
-    target = work_dir(spark, "minute_join_text_files")
-    T.write_lines(lines, target)
-    return T.read_lines(spark, target)
+    """The joined rows as text lines, written to folders by hour of writing."""
+    rows = T.with_writing_hour_bucket(M.minute_price_tx_join(spark, folder))
+    return _written(rows, "minute_join_text_files")[0]
+
+
+def stored_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The written text files loaded into a typed table; lines that cannot be read go to another."""
+    rows = T.with_writing_hour_bucket(M.minute_price_tx_join(spark, folder))
+    _, files = _written(rows, "stored_lines_to_table")
+    readable, unreadable = T.read_rows(T.read_lines(spark, files))
+    tables = work_dir(spark, "loaded_lines")
+    readable.write.parquet(f"{tables}/rows")
+    unreadable.write.parquet(f"{tables}/quarantine")
+    return spark.read.parquet(f"{tables}/rows")
 
 
 def minute_join_hourly_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """The joined rows written in folders by the UTC hour of the price, read back.
+    """The joined rows as text lines, written to folders by the UTC hour of the price.
 
-    Reruns write the same lines into the same folders.
+    Reruns into the same folder leave one copy.
     """
     p = M.prices(spark, folder, distinct=False)
     t = M.txs(spark, folder, distinct=False)
     rows = JN.minute_join(p, t, dedup_key="seq", keep_window=True)
-    lines = T.with_event_hour_bucket(rows).withColumn("value", T.render(rows))
-    target = work_dir(spark, "minute_join_hourly_folders")
-    T.write_lines(lines, target)
-    return T.read_lines(spark, target)
+    return _written(T.with_event_hour_bucket(rows), "minute_join_hourly_folders", replace=True)[0]
 
 
 def minute_join_delivery(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.session import prepare
 
-FEED_TABLES = {"price": "price_feed", "tx": "tx_feed"}
+FEED_TABLES = {"price": "price_feed", "tx": "tx_feed",
+               "auction_price": "auction_price_feed", "auction_tx": "auction_tx_feed"}
 
 
 def table_path(folder: str, name: str) -> str:
