@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.texts import whole
+from tickweave.llm.texts import whole, written
 from tickweave.operators.small import join_lookup
 
 SIMILARITY = 0.8
@@ -128,20 +128,16 @@ def _distinct_lines(bodies: DataFrame, rarity: np.ndarray, similarity: float) ->
             sizes = np.diff([*first, len(words)])
             prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
             turn = np.arange(len(words)) - np.repeat(first, sizes)
-            bits, high = np.uint64(1) << (words >> np.uint64(58)), (words >> np.uint64(57) & np.uint64(1)).astype(bool)
-            parity = [_sums(np.bitwise_xor, np.where(half, bits, np.uint64(0)), first).view(np.int64)
-                      for half in (high, ~high)]
+            parity = _sums(np.bitwise_xor, np.uint64(1) << (words >> np.uint64(58)), first).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 pa.array(lines.key), pa.array([ids[i] for i in lines.text.tolist()], pa.int64()),
-                pa.array(lines.number), pa.array(sizes), *map(pa.array, parity),
+                pa.array(lines.number), pa.array(sizes), pa.array(parity),
                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32()), pa.array(
                     words[turn < np.repeat(prefix, sizes)].astype(np.uint32).view(np.int32)))],
-                ["key", "doc_id", "line", "size", "parity", "parity2", "prefix"])
+                ["key", "doc_id", "line", "size", "parity", "prefix"])
 
-    lines = bodies.mapInArrow(run, "key long, doc_id long, line long, size long, parity long, parity2 long, "
-                                   "prefix array<int>")
-    return lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity", "parity2", "prefix"))
-                                    .alias("first")).select("key", "first.*")
+    lines = bodies.mapInArrow(run, "key long, doc_id long, line long, size long, parity long, prefix array<int>")
+    return lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity", "prefix")).alias("first")).select("key", "first.*")
 
 
 def _nearest(pairs: np.ndarray) -> np.ndarray:
@@ -159,7 +155,7 @@ def _pairs(rows: np.ndarray, similarity: float, every: bool) -> Iterator[pa.Reco
     others with the ``NEAREST``, and marked if there are ``more``, unless
     ``every`` pair is asked for.
     """
-    word, size, turn, parity, parity2, key, doc, number, wanted = rows
+    word, size, turn, parity, key, doc, number, wanted = rows
     closest, partner, fitting = np.full(len(word), np.iinfo(np.int64).max), *np.zeros((2, len(word)), np.int64)
     found, held = [np.zeros((3, 0), np.int64)], 0
     # A quarter of the differing words that similar lines of this size may have.
@@ -185,8 +181,7 @@ def _pairs(rows: np.ndarray, similarity: float, every: bool) -> Iterator[pa.Reco
         at, to = at[near], to[near]
         both = size[at] + size[to]
         shared = np.ceil(similarity / (1 + similarity) * both - 1e-9)
-        differ = np.bitwise_count((parity[at] ^ parity[to]).view(np.uint64)).astype(np.int64) + np.bitwise_count(
-            (parity2[at] ^ parity2[to]).view(np.uint64))
+        differ = np.bitwise_count((parity[at] ^ parity[to]).view(np.uint64)).astype(np.int64)
         fits = (np.minimum(size[at] - turn[at], size[to] - turn[to]) >= shared) & (differ <= both - 2 * shared) & (
             key[at] != key[to])
         one, other, differ = at[fits], to[fits], differ[fits]
@@ -221,7 +216,7 @@ def _pairs(rows: np.ndarray, similarity: float, every: bool) -> Iterator[pa.Reco
 def _candidates(lines: DataFrame, similarity: float, every: bool = False) -> DataFrame:
     """``later, earlier, apart, more`` for ``wanted`` lines that share a prefix word with an earlier one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.empty((9, 0), np.int64)
+        kept = np.empty((8, 0), np.int64)
         for batch in batches:
             rows = np.hstack([kept, np.stack([column.to_numpy() for column in batch.columns])])
             # The last word may go on in the next batch.
@@ -230,7 +225,7 @@ def _candidates(lines: DataFrame, similarity: float, every: bool = False) -> Dat
             yield from _pairs(rows[:, :end], similarity, every)
         yield from _pairs(kept, similarity, every)
 
-    columns = ["word", "size", "turn", "parity", "parity2", "key", "doc_id", "line", "wanted"]
+    columns = ["word", "size", "turn", "parity", "key", "doc_id", "line", "wanted"]
     rows = lines.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1 << 63))) \
         .select("*", F.posexplode("prefix").alias("turn", "word")).select(columns)
     if every:
@@ -292,21 +287,21 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str
     are named. Other columns are ignored.
     """
     bodies = _bodies(docs, doc_id, text)
-    lines = _distinct_lines(bodies, word_rarity(bodies), similarity).checkpoint()
-    pairs = _candidates(lines.withColumn("wanted", F.lit(1)), similarity).checkpoint()
+    lines = written(_distinct_lines(bodies, word_rarity(bodies), similarity))
+    pairs = written(_candidates(lines.withColumn("wanted", F.lit(1)), similarity))
     # Most lines with a similar one before them resemble the closest, and need no other comparison.
     closest = pairs.groupBy("later").agg(F.min_by("earlier", F.struct("apart", "earlier")).alias("earlier"))
-    sets = _word_sets(bodies, pairs).checkpoint()
-    similar = _similar(sets, closest, similarity).checkpoint()
+    sets = written(_word_sets(bodies, pairs))
+    similar = written(_similar(sets, closest, similarity))
     unsure = pairs.join(similar.toDF("later"), "later", "left_anti")
-    others = _similar(sets, unsure.join(closest, ["later", "earlier"], "left_anti"), similarity).checkpoint()
+    others = written(_similar(sets, unsure.join(closest, ["later", "earlier"], "left_anti"), similarity))
     later = similar.union(others)
     # Lines similar to none of their nearest ones are compared with every other.
-    again = unsure.where("more").select(F.col("later").alias("key"), F.lit(1).alias("wanted")).distinct() \
-        .join(others, "key", "left_anti").checkpoint()
+    again = written(unsure.where("more").select(F.col("later").alias("key"), F.lit(1).alias("wanted")).distinct()
+                    .join(others, "key", "left_anti"))
     if not again.isEmpty():
         marked = join_lookup(lines, again, ["key"]).fillna(0, ["wanted"])
-        every = _candidates(marked, similarity, every=True).checkpoint()
+        every = written(_candidates(marked, similarity, every=True))
         later = later.union(_similar(_word_sets(_holding(bodies, lines, every), every), every, similarity))
     later = later.distinct()
     firsts = lines.select("key", F.struct("doc_id", "line").alias("place")) \

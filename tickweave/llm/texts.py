@@ -7,6 +7,10 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.session import work_dir
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole(text: str | Column) -> Column:
     """The text itself, a null text as an empty one."""
@@ -44,3 +48,16 @@ def range_number(value: Column, splitters: list[int]) -> Column:
         F.array(*map(F.lit, steps)), F.lit(0),
         lambda at, step: F.when(F.get(cuts, at + step - 1) < value, at + step).otherwise(at)),
         F.lit(0))
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table in the shared folder, which ends their lineage and frees the shuffles behind them."""
+    spark = rows.sparkSession
+    path = work_dir(spark, "corpus-steps")
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
