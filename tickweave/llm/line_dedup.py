@@ -13,10 +13,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.texts import whole, written
+from tickweave.llm.texts import shuffle_partitions, whole, written
 from tickweave.operators.small import join_lookup
 
 SIMILARITY = 0.8
@@ -121,7 +122,7 @@ def word_rarity(bodies: DataFrame) -> np.ndarray:
 
 
 def _distinct_lines(bodies: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """One row for each wording: its first place, size, signature and prefix."""
+    """One row for each wording: its first place, size, signature and prefix, and how often it occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, lines in _chunks(batches):
             words, first = lines.sets(rarity)
@@ -137,7 +138,9 @@ def _distinct_lines(bodies: DataFrame, rarity: np.ndarray, similarity: float) ->
                 ["key", "doc_id", "line", "size", "parity", "prefix"])
 
     lines = bodies.mapInArrow(run, "key long, doc_id long, line long, size long, parity long, prefix array<int>")
-    return lines.groupBy("key").agg(F.min(F.struct("doc_id", "line", "size", "parity", "prefix")).alias("first")).select("key", "first.*")
+    return lines.groupBy("key").agg(
+        F.min(F.struct("doc_id", "line", "size", "parity", "prefix")).alias("first"),
+        F.count(F.lit(1)).alias("copies")).select("key", "first.*", "copies")
 
 
 def _nearest(pairs: np.ndarray) -> np.ndarray:
@@ -275,6 +278,31 @@ def _similar(sets: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
         .select(F.col("later").alias("key")).distinct()
 
 
+def _with_first_places(bodies: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``doc_id, line`` of every line with the row of ``firsts`` for its ``key``.
+
+    A line that occurs more often than a task has rows on average is dealt over
+    several tasks, each with its own copy of the row in ``firsts``. There are fewer
+    such lines than tasks, so the list of them is short.
+    """
+    every = lines.agg(F.sum("copies")).head()[0] or 1
+    share = F.ceil(F.col("copies") * shuffle_partitions(bodies.sparkSession) / F.lit(every))
+    frequent = lines.where(share > 1).select("key", share.alias("share")).toArrow().sort_by("key")
+    keys, shares = (np.append(column.to_numpy(), 1) for column in frequent.columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        deal = np.random.default_rng(TaskContext.get().partitionId())
+        for ids, found in _chunks(batches):
+            at = np.searchsorted(keys[:-1], found.key)
+            parts = np.where(keys[at] == found.key, shares[at], 1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([ids[i] for i in found.text.tolist()], pa.int64()), pa.array(found.number),
+                pa.array(found.key), pa.array(deal.integers(parts))], ["doc_id", "line", "key", "part"])
+
+    return bodies.mapInArrow(run, "doc_id long, line long, key long, part long").join(
+        firsts.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), share - 1))), ["key", "part"])
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """``doc_id, line`` for every line that repeats an earlier one of the corpus.
@@ -304,16 +332,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, doc_id: str
         every = written(_candidates(marked, similarity, every=True))
         later = later.union(_similar(_word_sets(_holding(bodies, lines, every), every), every, similarity))
     later = later.distinct()
-    firsts = lines.select("key", F.struct("doc_id", "line").alias("place")) \
+    firsts = lines.select("key", "copies", F.struct("doc_id", "line").alias("place")) \
         .join(later.withColumn("similar", F.lit(True)), "key", "left")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, found in _chunks(batches):
-            yield pa.RecordBatch.from_arrays([
-                pa.array([ids[i] for i in found.text.tolist()], pa.int64()), pa.array(found.number),
-                pa.array(found.key)], ["doc_id", "line", "key"])
-
-    return bodies.mapInArrow(run, "doc_id long, line long, key long").join(firsts, "key") \
+    return _with_first_places(bodies, lines, firsts) \
         .where(F.col("similar") | ~F.col("place").eqNullSafe(F.struct("doc_id", "line"))) \
         .select("doc_id", F.col("line").cast("int").alias("line"))
 
