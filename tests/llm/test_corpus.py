@@ -18,6 +18,7 @@ import corpus_pipeline
 from tickweave.llm import (bpe, exact_dedup, fingerprints, language, licenses, line_dedup, packing,
                            sharding, simhash, token_files)
 from tickweave.llm.components import components
+from tickweave.llm.license_texts import LICENSE_TEXTS
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_ENDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -260,6 +261,18 @@ def test_licenses_and_their_versions(spark):
     assert found == [(i, name) for i, (_, names) in enumerate(cases) for name in names]
 
 
+def test_whole_licenses(spark):
+    texts = {name: wording for name, wording in reversed(LICENSE_TEXTS)}
+    numbered = texts["BSD-3-Clause"].replace("Redistributions of", "\n\n1. Redistributions of").replace(
+        "Redistributions in", "\n\n2. Redistributions in").replace("Neither", "\n\n3. Neither").replace("THIS", "\n\nTHIS")
+    docs = spark.createDataFrame([
+        (1, f"Copyright 2020 A. Writer\n\n{numbered}\n\nint main;"), (2, textwrap.fill(texts["BSD-2-Clause"], 70)),
+        (3, textwrap.fill(texts["Zlib"], 60)), (4, f"Notes.\n\n{texts['CC0-1.0']}"), (5, textwrap.fill(texts["MIT"], 80)),
+        (6, "Neither the name nor the copyright of the river was known.")], "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in licenses.scan(docs).collect()}
+    assert found == {(1, "BSD-3-Clause"), (2, "BSD-2-Clause"), (3, "Zlib"), (4, "CC0-1.0"), (5, "MIT")}
+
+
 def test_empty_tables(empty, spark, tmp_path):
     for found in (exact_dedup.mark_copies(empty), sharding.assign_shards(empty, 4), fingerprints.with_next(empty, {}),
                   packing.pack(empty, BYTE_LEVEL), bpe.encode_and_decode(empty, BYTE_LEVEL),

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.llm.license_texts import LICENSE_TEXTS
 from tickweave.llm.texts import whole
 
 # SPDX identifier, or the family where the wording leaves the version open, and names in use.
@@ -43,6 +44,8 @@ NAMES = (
     ("BSD-3-Clause", "BSD 3-Clause License", "3-Clause BSD License"),
     ("BSD-2-Clause", "BSD 2-Clause License", "2-Clause BSD License"),
     ("ISC", "ISC License"),
+    ("Zlib", "zlib License"),
+    ("CC0-1.0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero 1.0"),
     ("BSL-1.0", "Boost Software License, version 1.0", "Boost Software License 1.0"),
 )
 CC_TERMS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
@@ -52,7 +55,7 @@ GNU_HEADERS = (("GPL-2.0", "program", "General", "2"), ("LGPL-3.0", "library", "
                ("LGPL-2.1", "library", "Lesser General", "2.1"),
                ("LGPL-2.0", "library", "Library General", "2"), ("AGPL-3.0", "program", "Affero General", "3"))
 
-# Identifier and wording: short notices, file headers, and the paragraph that marks each license's full text.
+# Identifier and wording: short notices, file headers, whole short licenses, and the paragraph that marks a longer one.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License."),
@@ -96,6 +99,7 @@ TEMPLATES = (
     ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse "
                 "Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *LICENSE_TEXTS,
 )
 THRESHOLD = 0.8
 
