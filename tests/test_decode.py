@@ -74,3 +74,10 @@ def test_quarantine_reasons_cover_the_rest(spark, odd):
     reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
     assert reasons <= set(D.REASONS)
     assert bad.filter(F.col("reason") == "not_json").count() > 0
+
+
+def test_times_in_years_of_five_digits(spark):
+    from tickweave.functions.event_time import canonical_text, lenient_event_ts
+    texts = ["12026-02-03 09:30:05", "2026-02-03 09:30:05", "2026-2-3 9:30:5"]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(canonical_text(lenient_event_ts("t"))).collect()
+    assert [r[0] for r in found] == [texts[0], texts[1], texts[1]]

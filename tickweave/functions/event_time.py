@@ -84,5 +84,5 @@ def window_end(ts: Column, size_seconds: int = 60) -> Column:
 
 
 def canonical_text(ts: Column) -> Column:
-    """The zero-padded ``yyyy-MM-dd HH:mm:ss`` text of a UTC timestamp."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """The zero-padded ``yyyy-MM-dd HH:mm:ss`` text of a UTC timestamp; years of more digits have no sign."""
+    return F.ltrim(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("+"))
