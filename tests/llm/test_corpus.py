@@ -209,6 +209,17 @@ def test_lines_with_many_close_but_different_neighbours(spark):
     assert set(map(tuple, line_dedup.repeated_lines(docs).collect())) == want
 
 
+def test_long_lines_meet_few_others(spark):
+    rng = random.Random(9)
+    lines = [rng.sample([f"w{i}" for i in range(2000)], rng.randint(90, 260)) for _ in range(300)]
+    lines += [line[:-len(line) // 20] for line in lines[:40]]
+    docs = spark.createDataFrame([(n, " ".join(line)) for n, line in enumerate(lines)], "doc_id long, text string")
+    bodies = line_dedup._bodies(docs, "doc_id", "text")
+    distinct = line_dedup._distinct_lines(bodies, line_dedup.word_rarity(bodies), 0.8)
+    assert line_dedup._candidates(distinct.withColumn("wanted", F.lit(1)), 0.8).count() < 60
+    assert set(map(tuple, line_dedup.repeated_lines(docs).collect())) == {(n, 0) for n in range(300, 340)}
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(6)
     sounds = {"one": ["ka", "to", "mi", "ru"], "two": ["sch", "ung", "ein", "ber"]}

@@ -4,6 +4,8 @@ A line is the set of its words, ordered from rare to frequent. Two sets of
 Jaccard similarity ``t`` must share a word among the first few of each, so
 lines meet on those prefixes only. Sizes, the positions of the shared word and
 a parity signature rule out most pairs; the rest are compared word by word.
+Long lines may differ in more words than a short signature has bits, so theirs
+is four times as wide.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ RARITY_BITS = 18
 FILTER_BITS = 24
 CHUNK_BYTES = 1 << 17  # so that a chunk's arrays stay in the processor's cache
 PENDING_PAIRS = 1 << 20
+LONG = 96  # words of a line beyond which it has the wide signature
+WIDE = ["wide_0", "wide_1", "wide_2"]
 NEAREST = 8  # pairs of a line that are compared first; lines similar to none of them meet all others
 _FACTOR = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -121,6 +125,25 @@ def word_rarity(bodies: DataFrame) -> np.ndarray:
     return counts
 
 
+def _signature(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each line's words the parity in 64 slots, and for long lines the first three quarters of that in 256.
+
+    The quarters add up to the short signature, which gives the last one.
+    """
+    slot = np.uint64(1) << (words >> np.uint64(56) & np.uint64(63))
+    parity = _sums(np.bitwise_xor, slot, first).view(np.int64)
+    wide = np.zeros((len(WIDE), len(first)), np.int64)
+    if (sizes > LONG).any():
+        for part, quarter in enumerate(wide):
+            own = np.where(words >> np.uint64(62) == part, slot, np.uint64(0))
+            quarter[:] = np.where(sizes > LONG, _sums(np.bitwise_xor, own, first).view(np.int64), 0)
+    return parity, wide
+
+
+def _bits(values: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(values.view(np.uint64)).astype(np.int64)
+
+
 def _distinct_lines(bodies: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
     """One row for each wording: its first place, size, signature and prefix, and how often it occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,17 +152,18 @@ def _distinct_lines(bodies: DataFrame, rarity: np.ndarray, similarity: float) ->
             sizes = np.diff([*first, len(words)])
             prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
             turn = np.arange(len(words)) - np.repeat(first, sizes)
-            parity = _sums(np.bitwise_xor, np.uint64(1) << (words >> np.uint64(58)), first).view(np.int64)
+            parity, wide = _signature(words, first, sizes)
             yield pa.RecordBatch.from_arrays([
                 pa.array(lines.key), pa.array([ids[i] for i in lines.text.tolist()], pa.int64()),
-                pa.array(lines.number), pa.array(sizes), pa.array(parity),
+                pa.array(lines.number), pa.array(sizes), pa.array(parity), *map(pa.array, wide),
                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32()), pa.array(
                     words[turn < np.repeat(prefix, sizes)].astype(np.uint32).view(np.int32)))],
-                ["key", "doc_id", "line", "size", "parity", "prefix"])
+                ["key", "doc_id", "line", "size", "parity", *WIDE, "prefix"])
 
-    lines = bodies.mapInArrow(run, "key long, doc_id long, line long, size long, parity long, prefix array<int>")
+    lines = bodies.mapInArrow(run, "key long, doc_id long, line long, size long, parity long, "
+                              + "".join(f"{part} long, " for part in WIDE) + "prefix array<int>")
     return lines.groupBy("key").agg(
-        F.min(F.struct("doc_id", "line", "size", "parity", "prefix")).alias("first"),
+        F.min(F.struct("doc_id", "line", "size", "parity", *WIDE, "prefix")).alias("first"),
         F.count(F.lit(1)).alias("copies")).select("key", "first.*", "copies")
 
 
@@ -158,7 +182,8 @@ def _pairs(rows: np.ndarray, similarity: float, every: bool) -> Iterator[pa.Reco
     others with the ``NEAREST``, and marked if there are ``more``, unless
     ``every`` pair is asked for.
     """
-    word, size, turn, parity, key, doc, number, wanted = rows
+    word, size, turn, parity, key, doc, number, wanted = rows[:8]
+    wide = rows[8:]
     closest, partner, fitting = np.full(len(word), np.iinfo(np.int64).max), *np.zeros((2, len(word)), np.int64)
     found, held = [np.zeros((3, 0), np.int64)], 0
     # A quarter of the differing words that similar lines of this size may have.
@@ -184,10 +209,17 @@ def _pairs(rows: np.ndarray, similarity: float, every: bool) -> Iterator[pa.Reco
         at, to = at[near], to[near]
         both = size[at] + size[to]
         shared = np.ceil(similarity / (1 + similarity) * both - 1e-9)
-        differ = np.bitwise_count((parity[at] ^ parity[to]).view(np.uint64)).astype(np.int64)
+        differ = _bits(parity[at] ^ parity[to])
         fits = (np.minimum(size[at] - turn[at], size[to] - turn[to]) >= shared) & (differ <= both - 2 * shared) & (
             key[at] != key[to])
-        one, other, differ = at[fits], to[fits], differ[fits]
+        one, other, differ, most = at[fits], to[fits], differ[fits], (both - 2 * shared)[fits]
+        long = np.flatnonzero((size[one] > LONG) & (size[other] > LONG))
+        if len(long):
+            quarters = wide[:, one[long]] ^ wide[:, other[long]]
+            last = parity[one[long]] ^ parity[other[long]] ^ np.bitwise_xor.reduce(quarters)
+            differ[long] = _bits(quarters).sum(axis=0) + _bits(last)
+            fits = differ <= most
+            one, other, differ = one[fits], other[fits], differ[fits]
         swap = doc[one] < doc[other]
         for column, before in ((number, doc[one] == doc[other]), (key, (doc[one] == doc[other]) & (
                 number[one] == number[other]))):
@@ -219,7 +251,7 @@ def _pairs(rows: np.ndarray, similarity: float, every: bool) -> Iterator[pa.Reco
 def _candidates(lines: DataFrame, similarity: float, every: bool = False) -> DataFrame:
     """``later, earlier, apart, more`` for ``wanted`` lines that share a prefix word with an earlier one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.empty((8, 0), np.int64)
+        kept = np.empty((len(columns), 0), np.int64)
         for batch in batches:
             rows = np.hstack([kept, np.stack([column.to_numpy() for column in batch.columns])])
             # The last word may go on in the next batch.
@@ -228,7 +260,7 @@ def _candidates(lines: DataFrame, similarity: float, every: bool = False) -> Dat
             yield from _pairs(rows[:, :end], similarity, every)
         yield from _pairs(kept, similarity, every)
 
-    columns = ["word", "size", "turn", "parity", "key", "doc_id", "line", "wanted"]
+    columns = ["word", "size", "turn", "parity", "key", "doc_id", "line", "wanted", *WIDE]
     rows = lines.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1 << 63))) \
         .select("*", F.posexplode("prefix").alias("turn", "word")).select(columns)
     if every:
