@@ -11,7 +11,7 @@ is four times as wide.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,8 +75,13 @@ class Lines:
         text_first = np.searchsorted(breaks, begins, side="right")
         self.text = np.searchsorted(text_first, self.line, side="right") - 1
         self.number = self.line - text_first[self.text]
-        turn = np.arange(len(line)) - self.first[self.of_word]
-        self.key = _mixed(_sums(np.add, self.words * powers[turn + 1], self.first)).view(np.int64)
+
+    @cached_property
+    def key(self) -> np.ndarray:
+        """A hash of each line's words in their order."""
+        turn = np.arange(len(self.words)) - self.first[self.of_word]
+        powers = _powers(_FACTOR, len(turn) + 1)
+        return _mixed(_sums(np.add, self.words * powers[turn + 1], self.first)).view(np.int64)
 
     def sets(self, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct words of all lines from rare to frequent, and where each line's begin."""
