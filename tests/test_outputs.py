@@ -10,6 +10,7 @@ from tickweave.operators import cogroup as CG
 from tickweave.operators import joins as JN
 from tickweave.plans import minute_join as M
 from tickweave.plans import outputs as O
+from tickweave.plans.repair import store_by_hour
 from tickweave.sinks import delivery as DL
 from tickweave.sinks import text as T
 
@@ -117,3 +118,19 @@ def test_stored_lines_give_the_joined_rows(spark, small):
     want = Counter(tuple(r) for r in M.minute_price_tx_join(spark, small).collect()
                    if not any("," in v or "\n" in v for v in r if isinstance(v, str)))
     assert Counter(tuple(r) for r in O.stored_lines_to_table(spark, small).collect()) == want
+
+
+def test_each_hour_is_written_by_few_tasks(spark, tmp_path):
+    """Text files and stored rows of several hours that every task holds, and lines of one hour."""
+    rows = spark.range(800).repartition(8).select(F.concat(F.lit("2026-01-01--0"), F.col("id") % 5).alias("bucket"), *(
+        F.lit(1.0 if c in ("price", "double_price") else "x").alias(c) for c in JN.OUTPUT_COLUMNS))
+    lines = rows.select("bucket", T.render(rows).alias("value"))
+    T.write_lines(lines, f"{tmp_path}/text", replace=True)
+    store_by_hour(rows, f"{tmp_path}/rows")
+    for kind, ending in (("text", ".txt.gz"), ("rows", ".parquet")):
+        files = [f for f in (tmp_path / kind).glob("bucket=*/part-*")]
+        assert len(files) == 5 and all(f.name.endswith(ending) for f in files)
+    assert T.read_lines(spark, f"{tmp_path}/text").count() == 800
+    T.step_files(f"{tmp_path}/steps")(lines.where("bucket = '2026-01-01--03'"), 4)
+    assert {f.name for f in (tmp_path / "steps").glob("*/*")} == {"step=4"}
+    assert T.read_lines(spark, f"{tmp_path}/steps").count() == 160
