@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tickweave.operators import arrival as A
+from tickweave.operators import checkpoints as CK
 
 
 def _naive(ts):
@@ -87,3 +90,11 @@ def test_events_of_far_years_are_scanned(spark):
         .orderBy("t").collect()
     assert [tuple(r) for r in rows] == [(None, final[0]), (final[0], None)]
     assert final == (10413792000000001, None)
+
+
+def test_positions_below_a_record(spark):
+    bounds = [3, 7, 8, 20, 21, 40, 41]
+    for count in range(1, len(bounds) + 1):
+        cuts = F.array(*(F.lit(b).cast("long") for b in bounds[:count]))
+        plan = spark.range(45).select("id", CK._count_below(cuts, F.col("id")).alias("below"))
+        assert {r["id"]: r["below"] for r in plan.collect()} == {i: bisect_left(bounds[:count], i) for i in range(45)}

@@ -69,6 +69,17 @@ def replay_after_restart(spark: SparkSession, folder: str) -> DataFrame:
         "feed", "seq", "shard", "arrival_ts", "value").distinct()
 
 
+def _count_below(bounds: F.Column, seq: F.Column) -> F.Column:
+    """How many of some sorted positions, at least one, lie below ``seq``, by binary search."""
+    steps = F.sequence(F.floor(F.log2(F.size(bounds))).cast("int"), F.lit(0), F.lit(-1))
+
+    def narrow(at: F.Column, power: F.Column) -> F.Column:
+        further = at + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(bounds, further - 1) < seq, further).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), narrow)
+
+
 def checkpoint_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Records consumed between consecutive COMPLETED checkpoints, per feed.
 
@@ -88,7 +99,7 @@ def checkpoint_progress(spark: SparkSession, folder: str) -> DataFrame:
     recs = join_lookup(feed_records(spark, folder), bounds, on=["feed", "shard"], how="inner",
                        weight=F.size("_bounds"))
     # Bucket i holds records with bounds[i-1] < seq <= bounds[i] (i counted from 0).
-    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("seq")))
+    bucket = _count_below(F.col("_bounds"), F.col("seq"))
     per_bucket = recs.groupBy("feed", "shard", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("n"))
     # C at each saved position: records up to and including its bucket.
