@@ -15,12 +15,13 @@ from tickweave.sinks import text as T
 def _written(rows: DataFrame, job: str, replace: bool = False) -> tuple[DataFrame, str]:
     """Joined rows with their ``bucket`` as lines, and the folder of text files that holds them.
 
-    The lines are stored as a table first: text with a line feed cannot be told
-    from two lines once it is in a text file.
+    The rows are stored as a table first, from which the lines are printed: text
+    with a line feed cannot be told from two lines once it is in a text file.
     """
     target = work_dir(rows.sparkSession, job)
-    rows.select("bucket", T.render(rows).alias("value")).write.parquet(f"{target}/lines")
-    lines = rows.sparkSession.read.parquet(f"{target}/lines")
+    rows.select("bucket", *JN.OUTPUT_COLUMNS).write.parquet(f"{target}/rows")
+    stored = rows.sparkSession.read.parquet(f"{target}/rows")
+    lines = stored.select("bucket", T.render(stored).alias("value"))
     T.write_lines(lines, f"{target}/text", replace)
     return lines, f"{target}/text"
 
