@@ -58,7 +58,7 @@ def minute_join_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The joined rows delivered as text lines to a shared folder in any store, read back."""
     rows = M.minute_price_tx_join(spark, folder)
     target = work_dir(spark, "minute_join_delivery")
-    rows.select(T.render(rows).alias("value")).write.text(target)
+    rows.select(T.render(rows).alias("value")).write.option("compression", T.COMPRESSION).text(target)
     return spark.read.text(target)
 
 
