@@ -336,3 +336,15 @@ def test_pipeline_keeps_columns_with_clashing_names(spark, tmp_path):
         docs = spark.read.parquet(f"{tmp_path}/{name}")
     assert {tuple(r[c] for c in columns if c != "text") for r in docs.collect()} == {(1, "en", 10, 5, "x"), (2, "en", 11, 6, "y")}
     assert {r.text for r in docs.collect()} == {rows[0][1], "other lines below"}
+
+
+def test_words_are_sorted_by_one_number():
+    rng = np.random.default_rng(8)
+    for lines, ranks, words in ((50, 1 << 18, 1 << 63), (1, 1, 1 << 63), (40, 1 << 18, 9), (1 << 45, 1 << 18, 1 << 63), (0, 1, 5)):
+        count = 400 if lines else 0
+        line = np.sort(rng.integers(0, max(1, lines), count))
+        word = rng.integers(0, words, count, dtype=np.uint64)
+        rank = rng.integers(0, min(ranks, 30), count).astype(np.int32)
+        order = line_dedup._sorted_words(line, rank, word, ranks)
+        rows = list(zip(line.tolist(), rank.tolist(), word.tolist(), strict=True))
+        assert [rows[i] for i in order] == sorted(rows)

@@ -61,12 +61,14 @@ class Lines:
         space = _SPACE[data]
         starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
         ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-        powers = _powers(_FACTOR, len(data))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * powers)])
+        values = _VALUES[data]
+        values *= _powers(_FACTOR, len(data))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(values, out=sums[1:])
         inverse = _powers(pow(_FACTOR, -1, 1 << 64), len(data))
         self.words = _mixed((sums[ends] - sums[starts]) * inverse[starts])
         breaks = np.flatnonzero(data == 10)
-        line = np.searchsorted(breaks, starts)
+        line = np.repeat(np.arange(len(breaks) + 1), np.diff(np.searchsorted(starts, breaks), prepend=0, append=len(starts)))
         self.first = np.flatnonzero(np.diff(line, prepend=-1))
         self.line = line[self.first]
         self.of_word = np.repeat(np.arange(len(self.first)), np.diff([*self.first, len(line)]))
@@ -83,16 +85,32 @@ class Lines:
         powers = _powers(_FACTOR, len(turn) + 1)
         return _mixed(_sums(np.add, self.words * powers[turn + 1], self.first)).view(np.int64)
 
-    def sets(self, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sets(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct words of all lines from rare to frequent, and where each line's begin."""
-        count = rarity[self.words & np.uint64(len(rarity) - 1)]
-        order = np.lexsort((self.words, self.of_word << 32 | count))
+        order = _sorted_words(self.of_word, ranks[self.words & np.uint64(len(ranks) - 1)], self.words, len(ranks))
         words, line = self.words[order], self.of_word[order]
         new = np.ones(len(words), bool)
         new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
         return words[new], np.flatnonzero(np.diff(line[new], prepend=-1))
 
 
+def _sorted_words(line: np.ndarray, rank: np.ndarray, words: np.ndarray, ranks: int) -> np.ndarray:
+    """The order of words by line, rank and hash.
+
+    One number for each word, with as much of its hash as fits in, is sorted much
+    faster than three; where different words have the same number, all three are used.
+    """
+    above = (ranks - 1).bit_length()
+    free = 64 - above - (int(line[-1]) if len(line) else 0).bit_length()
+    if free > 0:
+        key = (line << above | rank).astype(np.uint64) << np.uint64(free) | words >> np.uint64(64 - free) if free < 64 else words
+        order = np.argsort(key)
+        key, found = key[order], words[order]
+        if not ((key[1:] == key[:-1]) & (found[1:] != found[:-1])).any():
+            return order
+    return np.lexsort((words, rank, line))
+
+
 def _sums(operation: np.ufunc, values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return operation.reduceat(values, first) if len(first) else values[:0]
 
@@ -115,8 +133,15 @@ def _bodies(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole(text).cast("binary").alias("text"))
 
 
+def ranked(counts: np.ndarray) -> np.ndarray:
+    """The place of each count among all, from low to high."""
+    ranks = np.empty(len(counts), np.int32)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    return ranks
+
+
 def word_rarity(bodies: DataFrame) -> np.ndarray:
-    """How often words occur, counted by a few bits of their hash."""
+    """The place of words in the order from rare to frequent, by a few bits of their hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
         for _, lines in _chunks(batches):
@@ -125,9 +150,9 @@ def word_rarity(bodies: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "words"])
 
     found = bodies.mapInArrow(run, "bucket long, words long").groupBy("bucket").agg(F.sum("words")).toArrow()
-    counts = np.zeros(1 << RARITY_BITS, np.int32)
-    counts[found[0].to_numpy()] = np.minimum(found[1].to_numpy(), np.iinfo(np.int32).max)
-    return counts
+    counts = np.zeros(1 << RARITY_BITS, np.int64)
+    counts[found[0].to_numpy()] = found[1].to_numpy()
+    return ranked(counts)
 
 
 def _signature(words: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,11 +174,11 @@ def _bits(values: np.ndarray) -> np.ndarray:
     return np.bitwise_count(values.view(np.uint64)).astype(np.int64)
 
 
-def _distinct_lines(bodies: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+def _distinct_lines(bodies: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
     """One row for each wording: its first place, size, signature and prefix, and how often it occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, lines in _chunks(batches):
-            words, first = lines.sets(rarity)
+            words, first = lines.sets(ranks)
             sizes = np.diff([*first, len(words)])
             prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
             turn = np.arange(len(words)) - np.repeat(first, sizes)
@@ -172,12 +197,12 @@ def _distinct_lines(bodies: DataFrame, rarity: np.ndarray, similarity: float) ->
         F.count(F.lit(1)).alias("copies")).select("key", "first.*", "copies")
 
 
-def _nearest(pairs: np.ndarray) -> np.ndarray:
-    """Of each line's pairs, those that seem to differ least."""
+def nearest(pairs: np.ndarray, count: int = NEAREST) -> np.ndarray:
+    """Of the pairs ``one, other, apart`` of each one, those that seem to differ least."""
     pairs = pairs[:, np.lexsort((pairs[2], pairs[0]))]
     first = np.flatnonzero(np.diff(pairs[0], prepend=-1))
     turn = np.arange(pairs.shape[1]) - np.repeat(first, np.diff([*first, pairs.shape[1]]))
-    return pairs[:, turn < NEAREST]
+    return pairs[:, turn < count]
 
 
 def _pairs(rows: np.ndarray, similarity: float, every: bool) -> Iterator[pa.RecordBatch]:
@@ -196,7 +221,7 @@ def _pairs(rows: np.ndarray, similarity: float, every: bool) -> Iterator[pa.Reco
 
     def open_pairs() -> np.ndarray:
         pairs = np.hstack(found)
-        return _nearest(pairs[:, closest[pairs[0]] > close[pairs[0]]])
+        return nearest(pairs[:, closest[pairs[0]] > close[pairs[0]]])
 
     def batch(pairs: np.ndarray, more: np.ndarray) -> pa.RecordBatch:
         later, earlier, apart = pairs
@@ -258,7 +283,8 @@ def _candidates(lines: DataFrame, similarity: float, every: bool = False) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.empty((len(columns), 0), np.int64)
         for batch in batches:
-            rows = np.hstack([kept, np.stack([column.to_numpy() for column in batch.columns])])
+            found = [column.to_numpy() for column in batch.columns]
+            rows = np.hstack([kept, np.stack([found[0] >> 32, found[0] & 0xFFFFFFFF, *found[1:]])])
             # The last word may go on in the next batch.
             end = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
             kept = rows[:, end:]
@@ -270,8 +296,10 @@ def _candidates(lines: DataFrame, similarity: float, every: bool = False) -> Dat
         .select("*", F.posexplode("prefix").alias("turn", "word")).select(columns)
     if every:
         rows = join_lookup(rows, rows.where("wanted = 1").select("word").distinct(), ["word"], "left_semi")
-    return rows.select(columns).repartition("word").sortWithinPartitions("word", "size") \
-        .select([F.col(column).cast("long") for column in columns]) \
+    # Word and size make one number, since Spark sorts by a single one much faster.
+    place = F.shiftleft(F.col("word").cast("long"), 32).bitwiseOR(F.col("size"))
+    return rows.repartition("word").select(place.alias("place"), *columns[2:]).sortWithinPartitions("place") \
+        .select("place", *(F.col(column).cast("long") for column in columns[2:])) \
         .mapInArrow(run, "later long, earlier long, apart long, more boolean") \
         .groupBy("later", "earlier").agg(F.min("apart").alias("apart"), F.max("more").alias("more"))
 
@@ -284,7 +312,7 @@ def _word_sets(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
     for slot, found in keys.groupBy(F.shiftright(bits, 6)).agg(F.bit_or(F.call_function(
             "shiftleft", F.lit(1).cast("long"), bits.bitwiseAND(63).cast("int")))).collect():
         wanted[slot] = found
-    none = np.zeros(1, np.int64)
+    none = np.zeros(1, np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lines in _chunks(batches):
