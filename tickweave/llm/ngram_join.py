@@ -6,8 +6,9 @@ of each, so these name the candidates. The shared n-grams of a candidate pair ar
 counted in each fragment on its own, and the counts are summed for each pair.
 
 Only groups are asked for, so not all pairs of a large group are counted. Each
-set is first compared with a few of those it meets, which joins most of a group.
-Then every pair that is still in two groups is compared.
+set is first compared with a few of those it meets, then with the few that seem
+most alike, which joins most of a group. Then every pair that is still in two
+groups and may be similar by its signatures is compared.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.llm.components import components
-from tickweave.llm.line_dedup import Lines
+from tickweave.llm.line_dedup import Lines, nearest, ranked
 from tickweave.llm.texts import whole
 from tickweave.operators.small import join_lookup
 from tickweave.session import work_dir
@@ -30,12 +31,15 @@ from tickweave.session import work_dir
 RARITY_BITS = 18
 FRAGMENTS = 8
 NEIGHBOURS = 8
+CLOSEST = 2  # sets of other groups that a set is compared with before all others, for each n-gram
 BLOCK_ROWS = 1024
+PENDING_PAIRS = 1 << 20
 CHUNK_BYTES = 1 << 18
 _FACTORS = np.random.default_rng(2).integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SETS = "doc_id long, row long, size long, one long, two long, prefix array<long>"
-PARTS = "one long, two long, mark binary, parts array<array<long>>"
+SIGNATURE = ["sign_0", "sign_1", "sign_2", "sign_3"]
+PARTS = f"one long, two long, mark binary, {''.join(f'{part} long, ' for part in SIGNATURE)}parts array<array<long>>"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -119,9 +123,7 @@ def ngram_ranks(bodies: DataFrame, words: int) -> np.ndarray:
     found = bodies.mapInArrow(run, "slot long, ngrams long").groupBy("slot").agg(F.sum("ngrams")).toArrow()
     counts = np.zeros(1 << RARITY_BITS, np.int64)
     counts[found[0].to_numpy()] = found[1].to_numpy()
-    ranks = np.empty(len(counts), np.int32)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
-    return ranks
+    return ranked(counts)
 
 
 def _sets(bodies: DataFrame, words: int, ranks: np.ndarray, similarity: int) -> DataFrame:
@@ -146,11 +148,15 @@ def _parts(bodies: DataFrame, words: int, ranks: np.ndarray) -> DataFrame:
     """Each text's set, cut at the borders of the fragments, and its mark.
 
     The mark has a bit for each of at least as many values as the set has n-grams,
-    which tells whether an odd number of n-grams has that value.
+    which tells whether an odd number of n-grams has that value. The signature
+    tells the same for 256 values, whatever the size.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _chunks(batches):
             sets = Sets(texts, words, ranks)
+            value = sets.text * 256 + (sets.hashes >> np.uint64(20) & np.uint64(255)).astype(np.int64)
+            signature = np.packbits(np.bincount(value, minlength=256 * len(texts)).astype(np.uint8) & 1, bitorder="little") \
+                .view(np.int64).reshape(-1, len(SIGNATURE))
             marks = []
             for first, size in zip(sets.first.tolist(), sets.sizes.tolist(), strict=True):
                 bits = max(64, 1 << (2 * size).bit_length())
@@ -161,8 +167,9 @@ def _parts(bodies: DataFrame, words: int, ranks: np.ndarray) -> DataFrame:
             per_part = np.bincount(fragment, minlength=len(texts) * FRAGMENTS)
             parts = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * FRAGMENTS, pa.int32()),
                                              _lists(sets.hashes.view(np.int64), per_part))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, sets.digests()), pa.array(marks, pa.binary()), parts],
-                                             [c.split()[0] for c in PARTS.split(", ")])
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, sets.digests()), pa.array(marks, pa.binary()), *(pa.array(part) for part in signature.T.copy()),
+                 parts], [c.split()[0] for c in PARTS.split(", ")])
 
     return bodies.mapInArrow(run, PARTS)
 
@@ -235,16 +242,24 @@ def _meetings(sets: DataFrame, similarity: int) -> DataFrame:
         .mapInArrow(run, "ngram long, node long, size long, turn long, near array<long>")
 
 
-def _apart(meetings: DataFrame, roots: DataFrame, similarity: int) -> DataFrame:
+def _apart(meetings: DataFrame, sets: DataFrame, roots: DataFrame, similarity: int,
+           closest: int | None = None) -> DataFrame:
     """``one, other`` for all sets that meet, may be similar and are not in the same group yet.
 
     For each n-gram only sets outside its largest group are compared with the
-    others, which are split into blocks where they are many.
+    others, which are split into blocks where they are many. Sets differ in at least
+    as many n-grams as their signatures in bits. With ``closest``, only so many of
+    the sets behind each one are named, those that seem to differ least.
     """
+    def batch(pairs: np.ndarray) -> pa.RecordBatch:
+        pairs = np.unique(np.sort(pairs, axis=0), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["one", "other"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches, 7, 2):
-            ngram, block, size, node, turn, root, away = rows
-            found = [np.zeros((2, 0), np.int64)]
+        for rows in _whole_groups(batches, 7 + len(SIGNATURE), 2):
+            ngram, block, size, node, turn, root, away = rows[:7]
+            signature = rows[7:]
+            found, held = [np.zeros((3, 0), np.int64)], 0
             at, shift = np.arange(len(node)), 0
             while len(at):  # each row with the next, the one after it, and so on
                 shift += 1
@@ -256,11 +271,23 @@ def _apart(meetings: DataFrame, roots: DataFrame, similarity: int) -> DataFrame:
                 both = away[at] + away[to]
                 wanted = (root[at] != root[to]) & ((both == 1) | (both == 2) & (block[at] == 0)) & _fits(
                     size, turn, at, to, similarity)
-                found.append(np.stack([node[at[wanted]], node[to[wanted]]]))
-            pairs = np.unique(np.sort(np.hstack(found), axis=0), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["one", "other"])
-
-    rows = meetings.drop("near").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+                one, other = at[wanted], to[wanted]
+                differ = np.bitwise_count((signature[:, one] ^ signature[:, other]).view(np.uint64)).sum(axis=0, dtype=np.int64)
+                both = size[one] + size[other]
+                likely = differ <= both - 2 * needed(both, similarity)
+                found.append(np.stack([one, other, differ])[:, likely])
+                held += found[-1].shape[1]
+                if held > PENDING_PAIRS and closest:
+                    found = [nearest(np.hstack(found), closest)]
+                    held = found[0].shape[1] // 2
+                elif held > PENDING_PAIRS:
+                    yield batch(node[np.hstack(found)[:2]])
+                    found, held = found[:1], 0
+            pairs = np.hstack(found)
+            yield batch(node[(nearest(pairs, closest) if closest else pairs)[:2]])
+
+    known = sets.select("node", *SIGNATURE).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = meetings.drop("near").join(known, "node")
     counts = rows.groupBy("ngram", "root").agg(F.count(F.lit(1)).alias("sets")).groupBy("ngram").agg(
         F.count(F.lit(1)).alias("groups"), F.sum("sets").alias("sets"), F.max_by("root", F.struct("sets", "root"))
         .alias("largest")).where("groups > 1")
@@ -269,7 +296,7 @@ def _apart(meetings: DataFrame, roots: DataFrame, similarity: int) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), blocks)
     return join_lookup(rows, counts, ["ngram"], "inner").withColumn("block", F.explode(
         F.when(away, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(own)))) \
-        .select("ngram", "block", "size", "node", "turn", "root", away.cast("long").alias("away")) \
+        .select("ngram", "block", "size", "node", "turn", "root", away.cast("long").alias("away"), *SIGNATURE) \
         .repartition("ngram", "block").sortWithinPartitions("ngram", "block", "size", "node") \
         .mapInArrow(run, "one long, other long").distinct()
 
@@ -339,7 +366,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, similarity: int = 85, doc_i
     place = F.coalesce("doc_id", F.lit(-1 << 63)).alias("place")
     texts = join_lookup(bodies.select("*", place), wanted.select(place).distinct(), ["place"], "left_semi")
     join_lookup(_parts(texts.drop("place"), words, ranks), wanted.drop("doc_id"), ["one", "two"], "inner") \
-        .select("node", "size", "mark", "parts", F.monotonically_increasing_id().alias("copy")) \
+        .select("node", "size", "mark", *SIGNATURE, "parts", F.monotonically_increasing_id().alias("copy")) \
         .write.parquet(f"{written}/parts")
     sets = spark.read.parquet(f"{written}/parts")
     # Rows with the same identifier and text have written their set more than once.
@@ -350,9 +377,11 @@ def near_duplicates(docs: DataFrame, words: int = 4, similarity: int = 85, doc_i
     near = F.explode("near").alias("near")
     first = meetings.select("node", near).select(
         F.least("node", "near").alias("one"), F.greatest("node", "near").alias("other")).distinct().checkpoint()
-    links = similar(first, sets, similarity).checkpoint()
-    others = _apart(meetings, components(links, "one", "other"), similarity).join(first, ["one", "other"], "left_anti")
-    links = links.union(similar(others, sets, similarity)).checkpoint()
+    links, compared = similar(first, sets, similarity).checkpoint(), first
+    for closest in (CLOSEST, None):
+        others = _apart(meetings, sets, components(links, "one", "other"), similarity, closest) \
+            .join(compared, ["one", "other"], "left_anti").checkpoint()
+        links, compared = links.union(similar(others, sets, similarity)).checkpoint(), compared.union(others)
 
     roots = classes.select("one", "two", "node", "lowest") \
         .join(components(links, "one", "other"), "node", "left").withColumn("root", F.coalesce("root", "node"))
