@@ -73,6 +73,23 @@ def test_repeated_batch_changes_nothing(spark, small, tmp_path):
     assert len(kept) <= 4
 
 
+def test_chunks_are_read_from_the_stored_rows(spark, tmp_path):
+    rows = [("price" if i % 3 else "tx", None if i % 10 == 9 else i // 8) for i in range(200)]
+    spark.createDataFrame(rows, "feed string, place long").write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    feeds = landing.TypedLanding(spark, stored, f"{tmp_path}/landing", 3, "place")
+    assert sorted(feeds.rows.inputFiles()) == sorted(stored.inputFiles())
+    found, chunks = [], []
+    for chunk in range(3):
+        feeds.land(chunk)
+        landed = [(feed, r.place) for feed in landing.FEEDS
+                  for r in spark.read.parquet(f"{feeds.folder(feed)}/chunk={chunk:06d}").collect()]
+        found += landed
+        chunks.append({place for _, place in landed})
+    assert Counter(found) == Counter(rows)
+    assert None in chunks[0] and max(chunks[0] - {None}) < min(chunks[1]) <= max(chunks[1]) < min(chunks[2])
+
+
 def test_delivery_of_the_running_job(spark, small):
     rows = A.stream_result(spark, small)
     want = Counter(r[0] for r in rows.select(T.render(rows)).collect())
