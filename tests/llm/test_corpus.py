@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
 import re
+import tempfile
 import textwrap
 from collections import Counter, defaultdict
 
@@ -162,6 +164,19 @@ def test_simhash_links_like_all_pairs(spark):
     assert {p: found.get(p, p) for p in prints} == root
 
 
+def test_rounds_leave_no_shuffle_files_behind(spark):
+    def files():
+        return set(glob.glob(f"{spark.conf.get('spark.local.dir', tempfile.gettempdir())}/blockmgr-*/*/shuffle_*"))
+
+    links = spark.range(0, 2000, 1, 4).selectExpr("id AS one", "id + 1 AS other")
+    before = files()
+    links.groupBy("other").count().collect()
+    of_one_step = len(files() - before)
+    before = files()
+    assert components(links, "one", "other").where("root = 0").count() == 2000
+    assert 0 < len(files() - before) < 2 * of_one_step
+
+
 def test_near_copies_of_odd_rows(docs, rows):
     found = simhash.near_duplicates(docs).collect()
     groups = {r["doc_id"]: r["component_id"] for r in found}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.llm.texts import written
+
 
 def _lowest(edges: DataFrame) -> DataFrame:
     """Each edge with the smallest ``root`` its ``node`` has."""
@@ -23,17 +25,16 @@ def components(links: DataFrame, one: str, other: str) -> DataFrame:
     larger neighbours, then the smaller, until nothing changes; the number of
     rounds grows with the logarithm of the longest chain.
     """
-    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")) \
-        .where("node != root").distinct().checkpoint()
+    edges = written(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+                    .where("node != root").distinct())
     state = _state(edges)
     while True:
         turned = edges.select(F.col("root").alias("node"), F.col("node").alias("root"))
         large = _lowest(edges.union(turned)).where("root > node").select(
             F.col("root").alias("node"), F.least("lowest", "node").alias("root")).distinct()
         low = _lowest(large)
-        edges = low.select("node", F.col("lowest").alias("root")).union(
-            low.where("root != lowest").select(F.col("root").alias("node"), F.col("lowest").alias("root"))) \
-            .distinct().checkpoint()
+        edges = written(low.select("node", F.col("lowest").alias("root")).union(
+            low.where("root != lowest").select(F.col("root").alias("node"), F.col("lowest").alias("root"))).distinct())
         before, state = state, _state(edges)
         if state == before:
             return edges

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.components import components
 from tickweave.llm.line_dedup import Lines, nearest, ranked
-from tickweave.llm.texts import whole
+from tickweave.llm.texts import whole, written
 from tickweave.operators.small import join_lookup
 from tickweave.session import work_dir
 
@@ -329,7 +329,7 @@ def similar(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
         .join(marks.toDF("other", "other_size", "other_mark"), "other") \
         .select("one", "other", (F.col("size") + F.col("other_size")).alias("both"), "mark", "other_mark") \
         .mapInArrow(run, "one long, other long, both long")
-    likely = likely.checkpoint()
+    likely = written(likely)
     parts = sets.select("node", F.posexplode("parts").alias("fragment", "ngrams")).where(F.size("ngrams") > 0)
     ones = join_lookup(parts.toDF("one", "fragment", "ngrams"), likely, ["one"], "inner")
     others = join_lookup(parts.toDF("other", "fragment", "other_ngrams"), likely.select("other").distinct(), ["other"],
@@ -352,36 +352,36 @@ def near_duplicates(docs: DataFrame, words: int = 4, similarity: int = 85, doc_i
     columns are ignored.
     """
     spark = docs.sparkSession
-    written = work_dir(spark, "ngram-join")
+    folder = work_dir(spark, "ngram-join")
     bodies = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole(text).cast("binary").alias("text"))
     ranks = ngram_ranks(bodies, words)
-    _sets(bodies, words, ranks, similarity).write.parquet(f"{written}/sets")
-    rows = spark.read.schema(SETS).parquet(f"{written}/sets")
+    _sets(bodies, words, ranks, similarity).write.parquet(f"{folder}/sets")
+    rows = spark.read.schema(SETS).parquet(f"{folder}/sets")
     # Texts with equal sets are one node from here on, named by the first of their rows.
-    classes = rows.where("size > 0").groupBy("one", "two").agg(
-        F.min("row").alias("node"), F.min("doc_id").alias("lowest")).checkpoint()
+    classes = written(rows.where("size > 0").groupBy("one", "two").agg(
+        F.min("row").alias("node"), F.min("doc_id").alias("lowest")))
     nodes = join_lookup(rows.withColumnRenamed("row", "node"), classes.select("node"), ["node"], "left_semi")
-    meetings = _meetings(nodes, similarity).checkpoint()
-    wanted = join_lookup(nodes.drop("prefix"), meetings.select("node").distinct(), ["node"], "left_semi").checkpoint()
+    meetings = written(_meetings(nodes, similarity))
+    wanted = written(join_lookup(nodes.drop("prefix"), meetings.select("node").distinct(), ["node"], "left_semi"))
     place = F.coalesce("doc_id", F.lit(-1 << 63)).alias("place")
     texts = join_lookup(bodies.select("*", place), wanted.select(place).distinct(), ["place"], "left_semi")
     join_lookup(_parts(texts.drop("place"), words, ranks), wanted.drop("doc_id"), ["one", "two"], "inner") \
         .select("node", "size", "mark", *SIGNATURE, "parts", F.monotonically_increasing_id().alias("copy")) \
-        .write.parquet(f"{written}/parts")
-    sets = spark.read.parquet(f"{written}/parts")
+        .write.parquet(f"{folder}/parts")
+    sets = spark.read.parquet(f"{folder}/parts")
     # Rows with the same identifier and text have written their set more than once.
     copies = sets.groupBy("node").agg(F.min("copy").alias("kept"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    extra = sets.select("node", "copy").join(copies, "node").where("copy > kept").select("node", "copy").checkpoint()
+    extra = written(sets.select("node", "copy").join(copies, "node").where("copy > kept").select("node", "copy"))
     sets = join_lookup(sets, extra, ["node", "copy"], "left_anti")
 
     near = F.explode("near").alias("near")
-    first = meetings.select("node", near).select(
-        F.least("node", "near").alias("one"), F.greatest("node", "near").alias("other")).distinct().checkpoint()
-    links, compared = similar(first, sets, similarity).checkpoint(), first
+    first = written(meetings.select("node", near).select(
+        F.least("node", "near").alias("one"), F.greatest("node", "near").alias("other")).distinct())
+    links, compared = written(similar(first, sets, similarity)), first
     for closest in (CLOSEST, None):
-        others = _apart(meetings, sets, components(links, "one", "other"), similarity, closest) \
-            .join(compared, ["one", "other"], "left_anti").checkpoint()
-        links, compared = links.union(similar(others, sets, similarity)).checkpoint(), compared.union(others)
+        others = written(_apart(meetings, sets, components(links, "one", "other"), similarity, closest)
+                         .join(compared, ["one", "other"], "left_anti"))
+        links, compared = links.union(written(similar(others, sets, similarity))), compared.union(others)
 
     roots = classes.select("one", "two", "node", "lowest") \
         .join(components(links, "one", "other"), "node", "left").withColumn("root", F.coalesce("root", "node"))
