@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.components import components
 from tickweave.llm.line_dedup import Lines, nearest, ranked
-from tickweave.llm.texts import whole, written
+from tickweave.llm.texts import BATCH_BYTES, setting, whole, written
 from tickweave.operators.small import join_lookup
 from tickweave.session import work_dir
 
@@ -35,6 +35,7 @@ CLOSEST = 2  # sets of other groups that a set is compared with before all other
 BLOCK_ROWS = 1024
 PENDING_PAIRS = 1 << 20
 CHUNK_BYTES = 1 << 18
+SENT_BYTES = 1 << 21  # of rows sent to Python at once, which the executor and its worker both hold
 _FACTORS = np.random.default_rng(2).integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SETS = "doc_id long, row long, size long, one long, two long, prefix array<long>"
@@ -351,9 +352,14 @@ def near_duplicates(docs: DataFrame, words: int = 4, similarity: int = 85, doc_i
     name a component only if it has no other. Repeated rows are kept; other
     columns are ignored.
     """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "ngram-join")
     bodies = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole(text).cast("binary").alias("text"))
+    with setting(docs.sparkSession, BATCH_BYTES, str(SENT_BYTES)):
+        return _grouped(bodies, words, similarity)
+
+
+def _grouped(bodies: DataFrame, words: int, similarity: int) -> DataFrame:
+    spark = bodies.sparkSession
+    folder = work_dir(spark, "ngram-join")
     ranks = ngram_ranks(bodies, words)
     _sets(bodies, words, ranks, similarity).write.parquet(f"{folder}/sets")
     rows = spark.read.schema(SETS).parquet(f"{folder}/sets")
